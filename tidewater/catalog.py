@@ -55,14 +55,17 @@ class Tables:
     def counties(self) -> DataFrame:
         return counties.load_county_codes(self.county_codes_raw())
 
+    def county_keys(self) -> DataFrame:
+        return counties.county_keys(self.county_codes_raw())
+
     def controls(self) -> DataFrame:
         return counties.load_county_controls(self.county_history())
 
     def decennial(self) -> DataFrame:
-        return census.ingest_decennial(self.decennial_raw(), self.counties())
+        return census.ingest_decennial(self.decennial_raw(), self.county_keys())
 
     def survey(self) -> DataFrame:
-        return survey.ingest_survey(self.survey_raw(), self.counties())
+        return survey.ingest_survey(self.survey_raw(), self.county_keys())
 
     def census_zones(self) -> DataFrame:
         return census.census_zones(self.decennial())

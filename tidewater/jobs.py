@@ -94,24 +94,29 @@ def unmatched_zones(spark: SparkSession, root: str) -> DataFrame:
 
 # back-cast steps ----------------------------------------------------------------------
 
+def _backcast(t: Tables) -> bc.Backcast:
+    return bc.Backcast(t.survey(), t.census_zones(), t.controls())
+
+
 def cumulative_stock(spark: SparkSession, root: str) -> DataFrame:
-    return bc.cumulative_stock(Tables(spark, root).vintages())
+    return bc.cumulative_stock(bc.stock_wide(Tables(spark, root).survey()))
 
 
 def county_stock_totals(spark: SparkSession, root: str) -> DataFrame:
-    return bc.county_stock_totals(bc.cumulative_stock(Tables(spark, root).vintages()))
+    return bc.county_stock_totals(bc.county_totals_wide(bc.stock_wide(Tables(spark, root).survey())))
 
 
 def adjustment_factors(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return bc.adjustment_factors(bc.county_stock_totals(bc.cumulative_stock(t.vintages())),
-                                 t.controls())
+    stock = bc.stock_wide(t.survey())
+    cf = bc.county_frame(bc.county_totals_wide(stock), bc.controls_wide(t.controls()))
+    return bc.adjustment_factors(cf)
 
 
 def _housing(t: Tables) -> DataFrame:
-    stock = bc.cumulative_stock(t.vintages())
-    return bc.allocate_housing(stock, bc.adjustment_factors(bc.county_stock_totals(stock),
-                                                            t.controls()))
+    stock = bc.stock_wide(t.survey())
+    cf = bc.county_frame(bc.county_totals_wide(stock), bc.controls_wide(t.controls()))
+    return bc.allocate_housing(bc.allocated(stock, cf))
 
 
 def allocate_housing(spark: SparkSession, root: str) -> DataFrame:
@@ -124,27 +129,20 @@ def county_pphu(spark: SparkSession, root: str) -> DataFrame:
 
 def pphu_ratio(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return bc.pphu_ratio(t.census_zones(), bc.county_pphu(t.controls()))
-
-
-def _seeds(t: Tables) -> DataFrame:
-    cp = bc.county_pphu(t.controls())
-    return bc.seed_population(_housing(t), cp, bc.pphu_ratio(t.census_zones(), cp))
+    return bc.pphu_ratio(t.census_zones(), t.controls())
 
 
 def seed_population(spark: SparkSession, root: str) -> DataFrame:
-    return _seeds(Tables(spark, root))
+    return bc.seed_population(_backcast(Tables(spark, root)).seeds)
 
 
 def rake_to_controls(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return bc.rake_to_controls(_seeds(t), t.controls())
+    return bc.rake_to_controls(_backcast(Tables(spark, root)).raked)
 
 
 def backcast_both(spark: SparkSession, root: str) -> DataFrame:
     """Point and upper back-casts side by side (population, population_upper)."""
-    t = Tables(spark, root)
-    return bc.backcast(t.vintages(), t.census_zones(), t.controls())
+    return _backcast(Tables(spark, root)).population()
 
 
 def backcast_population(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -161,3 +159,169 @@ def backcast_upper(spark: SparkSession, root: str, out: str | None = None) -> Da
 def implied_pphu(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return bc.implied_pphu(backcast_population(spark, root), _housing(t))
+
+
+# exposure -----------------------------------------------------------------------------
+
+from tidewater.plans import elevation as elv  # noqa: E402
+from tidewater.plans import exposure as ex  # noqa: E402
+
+TILE = 256
+FANOUT = 8
+
+
+def _reach(t: Tables, tile: int = TILE, fanout: int = FANOUT) -> DataFrame:
+    return elv.sea_reach(t.grid_cells(), tile, fanout)
+
+
+def sea_link_level(spark: SparkSession, root: str, tile: int = TILE, fanout: int = FANOUT) -> DataFrame:
+    return _reach(Tables(spark, root), tile, fanout).select("cell_id", "geoid", "elevation_m", "reach_m")
+
+
+def _dry(t: Tables, tile: int = TILE) -> DataFrame:
+    return ex.dry_area(_reach(t, tile), t.scenarios())
+
+
+def dry_area(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    return _dry(Tables(spark, root), tile)
+
+
+def land_loss(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    return ex.land_loss(_dry(Tables(spark, root), tile))
+
+
+def _typology(t: Tables, tide_ft: int = ex.DEFAULT_TIDE_FT, tile: int = TILE) -> DataFrame:
+    return ex.zone_typology(ex.land_loss(_dry(t, tile)), t.census_zones(), t.scenarios(), tide_ft)
+
+
+def inundated_population(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    return _typology(Tables(spark, root), tile=tile).select("geoid", "slr_ft", "population", "inundated")
+
+
+def direct_population(spark: SparkSession, root: str, tide_ft: int = ex.DEFAULT_TIDE_FT,
+                      tile: int = TILE) -> DataFrame:
+    return _typology(Tables(spark, root), tide_ft, tile).select("geoid", "slr_ft", "direct")
+
+
+def indirect_population(spark: SparkSession, root: str, tide_ft: int = ex.DEFAULT_TIDE_FT,
+                        tile: int = TILE) -> DataFrame:
+    return _typology(Tables(spark, root), tide_ft, tile).select("geoid", "slr_ft", "indirect")
+
+
+def zone_exposure_typology(spark: SparkSession, root: str, tide_ft: int = ex.DEFAULT_TIDE_FT,
+                           out: str | None = None, tile: int = TILE) -> DataFrame:
+    return _publish(_typology(Tables(spark, root), tide_ft, tile), out)
+
+
+def exposure_bands(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    return ex.exposure_bands(_typology(Tables(spark, root), tile=tile))
+
+
+def exposure_summary(spark: SparkSession, root: str, out: str | None = None,
+                     tile: int = TILE) -> DataFrame:
+    return _publish(ex.exposure_summary(_typology(Tables(spark, root), tile=tile)), out)
+
+
+def stacked_exposure_totals(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    return ex.stacked_totals(exposure_summary(spark, root, tile=tile))
+
+
+def binary_exposure(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.binary_exposure(ex.land_cells(t.grid_cells()), t.census_zones())
+
+
+def classify_cells(spark: SparkSession, root: str) -> DataFrame:
+    return ex.classify_cells(Tables(spark, root).grid_cells())
+
+
+def flood_probability(spark: SparkSession, root: str, slr_m: float = 0.0) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.flood_probability(t.grid_cells(), t.flood_curve(), slr_m)
+
+
+# back-cast reports --------------------------------------------------------------------
+
+from tidewater.plans import analysis as an  # noqa: E402
+
+
+def backcast_wide(both: DataFrame) -> DataFrame:
+    """Wide point and upper back-casts: one row per zone and variant, p1940fin ... p2010fin."""
+    from tidewater.schemas import CENSUS_YEARS
+    long = (both.select("geoid", "fips", "year", F.lit("point").alias("variant"), "population")
+            .unionByName(both.select("geoid", "fips", "year", F.lit("upper").alias("variant"),
+                                     F.col("population_upper").alias("population"))))
+    return long.groupBy("geoid", "fips", "variant").agg(
+        *[F.max(F.when(F.col("year") == y, F.col("population"))).alias(f"p{y}fin")
+          for y in CENSUS_YEARS])
+
+
+def backcast_wide_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Wide point and upper back-casts; with ``out``, one delimited file set per variant
+    (``out/variant=point``, ``out/variant=upper``) with a header and NA for nulls."""
+    wide = backcast_wide(backcast_both(spark, root))
+    if out is None:
+        return wide
+    from tidewater.sources.writers import write_estimates
+    for variant in ("point", "upper"):
+        write_estimates(wide.where(F.col("variant") == variant).drop("variant").coalesce(1),
+                        f"{out.rstrip('/')}/variant={variant}")
+    from tidewater.schemas import CENSUS_YEARS
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+    schema = StructType([StructField("geoid", StringType()), StructField("fips", StringType())]
+                        + [StructField(f"p{y}fin", DoubleType()) for y in CENSUS_YEARS])
+    back = spark.read.schema(schema).option("header", True).option("nullValue", "NA") \
+        .csv([f"{out.rstrip('/')}/variant={v}" for v in ("point", "upper")])
+    back = back.withColumn("variant", F.regexp_extract(F.input_file_name(), r"variant=(\w+)", 1))
+    return back.select("geoid", "fips", "variant", *[f"p{y}fin" for y in CENSUS_YEARS])
+
+
+def project_population(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return an.project_population(backcast_population(spark, root), t.projections())
+
+
+def validate_estimates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return an.validate_estimates(backcast_population(spark, root), t.zone_counts())
+
+
+def conservation_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return an.conservation_audit(backcast_population(spark, root), _housing(t), t.controls())
+
+
+def county_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return an.county_coverage(t.counties(), t.county_history(), t.controls(), t.decennial_raw(),
+                              t.survey_raw(), t.census_zones(), t.vintages())
+
+
+def backcast_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    return an.sensitivity(backcast_both(spark, root))
+
+
+def zone_growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    return an.growth_rates(backcast_population(spark, root))
+
+
+def fastest_growing_zones(spark: SparkSession, root: str) -> DataFrame:
+    return an.fastest_growing(backcast_population(spark, root))
+
+
+def population_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return an.population_rollup(backcast_population(spark, root))
+
+
+def summarize_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return an.summarize_estimates(backcast_population(spark, root))
+
+
+def approx_pphu_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_county_quantiles(Tables(spark, root).census_zones(), ["fips"], "pphu",
+                                      [0.25, 0.5, 0.75], ["q1", "q2", "q3"])
+
+
+def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return an.delivery_audit(t.survey_raw(), t.decennial_raw())

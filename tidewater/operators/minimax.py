@@ -227,6 +227,7 @@ def tile_solve(pdf: pd.DataFrame) -> pd.DataFrame:
         "geoid": cells["geoid"].to_numpy(object),
         "elevation_m": cells["elevation_m"].to_numpy("float64"),
         "reach_m": reach.reindex(cells["cell_id"].to_numpy()).to_numpy("float64"),
+        "area_m2": cells["area_m2"].to_numpy("float64"),
     })
 
 

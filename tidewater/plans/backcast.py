@@ -2,73 +2,113 @@
 
 For zone i of county j and census year v:
 
-* c_iv  cumulative surveyed stock (vintages first counted up to v), null after a null term
-* T_jv  sum of c_iv over the county's survey zones, null if any is null
-* H_iv  = h_jv / T_jv * c_iv                       (allocate_housing)
-* PPHU_jv = p_jv / h_jv                            (county_pphu)
-* r_i   = pphu_i / PPHU_j,2010                     (pphu_ratio)
-* P^_iv = H_iv * PPHU_jv * r_i                     (seed_population, first rake)
-* P_iv  = P^_iv * p_jv / S_jv, S_jv = sum of non-null P^_iv   (rake_to_controls)
-
-2010 is the counted census value. Undefined arithmetic gives null. Each function carries
-a point column and an ``_upper`` column (stock plus margin of error) side by side, so the
-sensitivity variant costs no extra pass over the zones.
-
-Partitioning: per-zone steps run on data hash-partitioned by ``geoid``; county sums are
-``groupBy`` aggregates with map-side combine, joined back to the zones, so a county that
-holds a third of all zones never lands in a single task.
+* c_iv    cumulative surveyed stock (vintages first counted up to v), null after a null term
+* T_jv    sum of c_iv over the county's survey zones, null if any is null
+* H_iv    = h_jv / T_jv * c_iv                        (allocate_housing)
+* PPHU_jv = p_jv / h_jv                               (county_pphu)
+* r_i     = pphu_i / PPHU_j,2010                      (pphu_ratio)
+* P^_iv   = H_iv * PPHU_jv * r_i                      (seed_population, first rake)
+* P_iv    = P^_iv * p_jv / S_jv, S_jv = sum of non-null P^_iv   (rake_to_controls)
+
+2010 is the counted census value. Undefined arithmetic gives null.
+
+Plan shape: the eight census years are columns of one row per zone, so the survey and
+the census are each aggregated once by ``geoid`` and joined on it; the county sums T and
+S are ``groupBy("fips")`` aggregates (map-side combined, one row per county) joined back
+to the zones, which adaptive execution broadcasts when small and splits when skewed. A
+county holding a third of all zones is therefore never one task. Every quantity carries
+a point and an ``upper`` (stock plus margin of error) variant side by side, so the
+sensitivity run shares every pass. Long tables are produced only at the edge, with
+``inline``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import safe_div, strict_sum
+from tidewater.plans.survey import survey_zone_wide
 from tidewater.schemas import BASE_YEAR, CENSUS_YEARS
 
 SEED_YEARS = [y for y in CENSUS_YEARS if y != BASE_YEAR]
+VARIANTS = {"": "e", "_upper": "u"}   # output suffix -> per-year input column prefix
 
 
-def _years(years: list[int]):
-    return F.explode(F.array(*[F.lit(y) for y in years])).alias("year")
+def _long(df: DataFrame, keys: list[str], fields: dict[str, str], years: list[int]) -> DataFrame:
+    """Wide per-year columns to long rows: ``fields`` maps output name -> column template
+    with ``{y}`` for the year."""
+    items = ", ".join(
+        "struct({y} as year, {cols})".format(
+            y=y, cols=", ".join(f"{tpl.format(y=y)} as {name}" for name, tpl in fields.items()))
+        for y in years)
+    return df.select(*keys, F.expr(f"inline(array({items}))"))
 
 
-def cumulative_stock(vintages: DataFrame) -> DataFrame:
-    """Stock standing at each census year: running strict sums of estimate and upper."""
-    w = (Window.partitionBy("geoid").orderBy("year")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    n = F.count(F.lit(1)).over(w)
+# --- per zone: surveyed stock -----------------------------------------------------------
 
-    def run(c: str):
-        return F.when(F.count(c).over(w) == n, F.sum(c).over(w))
+def stock_wide(survey_current: DataFrame, year: int = 2012) -> DataFrame:
+    """One row per surveyed zone: e<y>, u<y> (estimate + margin) and cumulative c<y>, cu<y>."""
+    w = survey_zone_wide(survey_current, year)
+    cols = [F.col("geoid"), F.col("fips")]
+    for y in CENSUS_YEARS:
+        cols += [F.col(f"e{y}"), F.col(f"m{y}"), (F.col(f"e{y}") + F.col(f"m{y}")).alias(f"u{y}")]
+    w = w.select(*cols)
+    run_e: Column | None = None
+    run_u: Column | None = None
+    extra = []
+    for y in CENSUS_YEARS:
+        run_e = F.col(f"e{y}") if run_e is None else run_e + F.col(f"e{y}")
+        run_u = F.col(f"u{y}") if run_u is None else run_u + F.col(f"u{y}")
+        extra += [run_e.alias(f"c{y}"), run_u.alias(f"cu{y}")]
+    return w.select("*", *extra)
 
-    return vintages.select("geoid", "fips", "year", run("estimate").alias("stock"),
-                           run("upper").alias("stock_upper"))
 
+def cumulative_stock(stock: DataFrame) -> DataFrame:
+    """Long: geoid, fips, year, stock, stock_upper (a null term voids later years)."""
+    return _long(stock, ["geoid", "fips"], {"stock": "c{y}", "stock_upper": "cu{y}"}, CENSUS_YEARS)
 
-def county_stock_totals(stock: DataFrame) -> DataFrame:
-    """County totals of cumulative stock per year; void when any zone's value is null."""
-    return stock.groupBy("fips", "year").agg(
-        strict_sum("stock").alias("total"), strict_sum("stock_upper").alias("total_upper"),
-        F.count(F.lit(1)).alias("zones"))
 
+# --- per county: totals, controls, factors ---------------------------------------------
 
-def adjustment_factors(totals: DataFrame, controls: DataFrame) -> DataFrame:
-    """Counted over surveyed housing per county and year (point and upper variants)."""
-    c = controls.select("fips", "year", F.col("housing").alias("counted"))
-    j = totals.join(c, ["fips", "year"], "left")
-    return j.select("fips", "year", "counted", safe_div("counted", "total").alias("factor"),
-                    safe_div("counted", "total_upper").alias("factor_upper"))
+def county_totals_wide(stock: DataFrame) -> DataFrame:
+    """One row per county with survey zones: strict sums tot<y>, totu<y> and the zone count."""
+    aggs = [F.count(F.lit(1)).alias("zones")]
+    for y in CENSUS_YEARS:
+        aggs += [strict_sum(f"c{y}").alias(f"tot{y}"), strict_sum(f"cu{y}").alias(f"totu{y}")]
+    return stock.groupBy("fips").agg(*aggs)
 
 
-def allocate_housing(stock: DataFrame, factors: DataFrame) -> DataFrame:
-    """Zone housing per year: the county factor times the zone's cumulative stock."""
-    f = factors.select("fips", "year", "factor", "factor_upper")
-    j = stock.join(f, ["fips", "year"], "left")
-    return j.select("geoid", "fips", "year",
-                    (F.col("factor") * F.col("stock")).alias("housing"),
-                    (F.col("factor_upper") * F.col("stock_upper")).alias("housing_upper"))
+def county_stock_totals(totals: DataFrame) -> DataFrame:
+    return _long(totals, ["fips"], {"total": "tot{y}", "total_upper": "totu{y}", "zones": "zones"},
+                 CENSUS_YEARS)
+
+
+def controls_wide(controls: DataFrame) -> DataFrame:
+    """Long controls back to one row per county: ch<y>, cp<y> (counted housing, population)."""
+    aggs = []
+    for y in CENSUS_YEARS:
+        hit = F.col("year") == y
+        aggs += [F.max(F.when(hit, F.col("housing"))).alias(f"ch{y}"),
+                 F.max(F.when(hit, F.col("population"))).alias(f"cp{y}")]
+    return controls.groupBy("fips").agg(*aggs)
+
+
+def county_frame(totals: DataFrame, ctl_wide: DataFrame) -> DataFrame:
+    """Per county: factors f<y>, fu<y> = ch/tot, ch/totu and counted pphu k<y> = cp/ch."""
+    j = totals.join(ctl_wide, "fips", "left")
+    cols = [F.col("fips"), F.col("zones")]
+    for y in CENSUS_YEARS:
+        cols += [F.col(f"tot{y}"), F.col(f"totu{y}"), F.col(f"ch{y}"), F.col(f"cp{y}"),
+                 safe_div(f"ch{y}", f"tot{y}").alias(f"f{y}"),
+                 safe_div(f"ch{y}", f"totu{y}").alias(f"fu{y}"),
+                 safe_div(f"cp{y}", f"ch{y}").alias(f"k{y}")]
+    return j.select(*cols)
+
+
+def adjustment_factors(cf: DataFrame) -> DataFrame:
+    return _long(cf, ["fips"], {"counted": "ch{y}", "factor": "f{y}", "factor_upper": "fu{y}"},
+                 CENSUS_YEARS)
 
 
 def county_pphu(controls: DataFrame) -> DataFrame:
@@ -76,77 +116,97 @@ def county_pphu(controls: DataFrame) -> DataFrame:
     return controls.select("fips", "year", safe_div("population", "housing").alias("pphu"))
 
 
-def pphu_ratio(zones: DataFrame, cpphu: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
+def pphu_ratio(zones: DataFrame, controls: DataFrame, base_year: int = BASE_YEAR) -> DataFrame:
     """Zone household size relative to the county's counted base-year persons per unit."""
-    base = cpphu.where(F.col("year") == base_year).select("fips", F.col("pphu").alias("_cp"))
+    base = controls.where(F.col("year") == base_year).select(
+        "fips", safe_div("population", "housing").alias("_cp"))
     j = zones.select("geoid", "fips", "pphu").join(base, "fips", "left")
     return j.select("geoid", "fips", safe_div("pphu", "_cp").alias("ratio"))
 
 
-def zone_list(*tables: DataFrame) -> DataFrame:
-    """Distinct (geoid, fips) over several zone tables."""
-    out = None
-    for t in tables:
-        z = t.select("geoid", "fips")
-        out = z if out is None else out.unionByName(z)
-    return out.distinct()
+# --- per zone: housing, seeds, rake -------------------------------------------------------
 
+def allocated(stock: DataFrame, cf: DataFrame) -> DataFrame:
+    """Survey zones with housing ah<y> = f<y> * c<y> and ahu<y> (upper variant)."""
+    f = cf.select("fips", *[F.col(f"{p}{y}") for y in CENSUS_YEARS for p in ("f", "fu")])
+    j = stock.join(f, "fips", "left")
+    return j.select("geoid", "fips", *[
+        c for y in CENSUS_YEARS for c in (
+            (F.col(f"f{y}") * F.col(f"c{y}")).alias(f"ah{y}"),
+            (F.col(f"fu{y}") * F.col(f"cu{y}")).alias(f"ahu{y}"))])
 
-def seed_population(housing: DataFrame, cpphu: DataFrame, ratio: DataFrame) -> DataFrame:
-    """First rake per zone and year 1940-2000: housing x county pphu x zone ratio.
 
-    Zones are those with allocated housing or a census row (``ratio`` has one per census zone).
-    """
-    zones = zone_list(housing, ratio)
-    grid = zones.select("geoid", "fips", _years(SEED_YEARS))
-    j = (grid.join(housing.select("geoid", "year", "housing", "housing_upper"),
-                   ["geoid", "year"], "left")
-             .join(ratio.select("geoid", "ratio"), "geoid", "left")
-             .join(cpphu.select("fips", "year", F.col("pphu").alias("_cp")), ["fips", "year"], "left"))
-    return j.select("geoid", "fips", "year",
-                    (F.col("housing") * F.col("_cp") * F.col("ratio")).alias("seed"),
-                    (F.col("housing_upper") * F.col("_cp") * F.col("ratio")).alias("seed_upper"))
-
-
-def rake_to_controls(seeds: DataFrame, controls: DataFrame, value: str = "seed",
-                     out: str = "raked") -> DataFrame:
-    """Second rake in one pass: value x p_jv / S_jv with S_jv the county's non-null sum.
-
-    Works on ``value`` and ``value_upper`` when both exist. The county sums are a
-    ``groupBy`` joined back (see module note on skew).
-    """
-    cols = [c for c in (value, f"{value}_upper") if c in seeds.columns]
-    sums = seeds.groupBy("fips", "year").agg(
-        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"_S_{c}") for c in cols])
-    p = controls.select("fips", "year", F.col("population").alias("_p"))
-    j = seeds.join(sums, ["fips", "year"], "left").join(p, ["fips", "year"], "left")
-    outs = [safe_div(F.col(c) * F.col("_p"), F.col(f"_S_{c}")).alias(out + c[len(value):])
-            for c in cols]
-    keep = [c for c in seeds.columns if c not in cols]
-    return j.select(*keep, *outs)
-
-
-def backcast(vintages: DataFrame, zones: DataFrame, controls: DataFrame) -> DataFrame:
-    """Point and upper back-casts: geoid, fips, year, population, population_upper.
-
-    ``vintages`` is the survey per zone and year (estimate, upper), ``zones`` the census
-    zones (population, pphu), ``controls`` the long county controls. Every zone in either
-    the survey or the census gets all eight years; 2010 is the census count.
+def allocate_housing(alloc: DataFrame) -> DataFrame:
+    return _long(alloc, ["geoid", "fips"], {"housing": "ah{y}", "housing_upper": "ahu{y}"},
+                 CENSUS_YEARS)
+
+
+def seeded(alloc: DataFrame, census: DataFrame, cf: DataFrame, ctl_wide: DataFrame) -> DataFrame:
+    """Every zone of the survey or the census with seeds sd<y>, sdu<y> for 1940-2000, the
+    counted population cp<y> of its county, the ratio and the census population."""
+    z = census.select("geoid", F.col("fips").alias("_cfips"), F.col("population").alias("census_population"),
+                      "pphu")
+    j = alloc.join(z, "geoid", "full").withColumn("fips", F.coalesce("fips", "_cfips")).drop("_cfips")
+    k = ctl_wide.select("fips", *[safe_div(f"cp{y}", f"ch{y}").alias(f"k{y}") for y in CENSUS_YEARS],
+                        *[F.col(f"cp{y}") for y in CENSUS_YEARS])
+    j = j.join(k, "fips", "left")
+    ratio = safe_div("pphu", f"k{BASE_YEAR}")
+    cols = [F.col("geoid"), F.col("fips"), F.col("census_population"), ratio.alias("ratio")]
+    for y in SEED_YEARS:
+        cols += [(F.col(f"ah{y}") * F.col(f"k{y}") * ratio).alias(f"sd{y}"),
+                 (F.col(f"ahu{y}") * F.col(f"k{y}") * ratio).alias(f"sdu{y}"),
+                 F.col(f"cp{y}")]
+    return j.select(*cols)
+
+
+def seed_population(seeds: DataFrame) -> DataFrame:
+    return _long(seeds, ["geoid", "fips"], {"seed": "sd{y}", "seed_upper": "sdu{y}"}, SEED_YEARS)
+
+
+def raked(seeds: DataFrame) -> DataFrame:
+    """Second rake in one pass: rk<y> = sd<y> * cp<y> / ssd<y>, ssd the county's non-null sum."""
+    sums = seeds.groupBy("fips").agg(*[
+        F.coalesce(F.sum(f"{p}{y}"), F.lit(0.0)).alias(f"s{p}{y}")
+        for y in SEED_YEARS for p in ("sd", "sdu")])
+    j = seeds.join(sums, "fips", "left")
+    cols = [F.col("geoid"), F.col("fips"), F.col("census_population")]
+    for y in SEED_YEARS:
+        cols += [safe_div(F.col(f"sd{y}") * F.col(f"cp{y}"), f"ssd{y}").alias(f"rk{y}"),
+                 safe_div(F.col(f"sdu{y}") * F.col(f"cp{y}"), f"ssdu{y}").alias(f"rku{y}")]
+    return j.select(*cols)
+
+
+def rake_to_controls(rk: DataFrame) -> DataFrame:
+    return _long(rk, ["geoid", "fips"], {"raked": "rk{y}", "raked_upper": "rku{y}"}, SEED_YEARS)
+
+
+class Backcast:
+    """The back-cast of one set of inputs, with every intermediate table on demand.
+
+    ``survey`` and ``decennial`` are the current (ingested) tables, ``census`` the census
+    zones and ``controls`` the long county controls.
     """
-    stock = cumulative_stock(vintages)
-    factors = adjustment_factors(county_stock_totals(stock), controls)
-    housing = allocate_housing(stock, factors)
-    cp = county_pphu(controls)
-    ratio = pphu_ratio(zones, cp)
-    raked = rake_to_controls(seed_population(housing, cp, ratio), controls)
-    early = raked.select("geoid", "fips", "year", F.col("raked").alias("population"),
-                         F.col("raked_upper").alias("population_upper"))
-    base = (zone_list(vintages, zones)
-            .join(zones.select("geoid", F.col("population").cast("double").alias("_p")),
-                  "geoid", "left")
-            .select("geoid", "fips", F.lit(BASE_YEAR).alias("year"),
-                    F.col("_p").alias("population"), F.col("_p").alias("population_upper")))
-    return early.unionByName(base)
+
+    def __init__(self, survey: DataFrame, census: DataFrame, controls: DataFrame,
+                 survey_year: int = 2012):
+        self.census = census
+        self.controls = controls
+        self.stock = stock_wide(survey, survey_year)
+        self.ctl_wide = controls_wide(controls)
+        self.totals = county_totals_wide(self.stock)
+        self.county = county_frame(self.totals, self.ctl_wide)
+        self.alloc = allocated(self.stock, self.county)
+        self.seeds = seeded(self.alloc, census, self.county, self.ctl_wide)
+        self.raked = raked(self.seeds)
+
+    def population(self) -> DataFrame:
+        """Long: geoid, fips, year, population, population_upper (2010 = census count)."""
+        base = "cast(census_population as double)"
+        return _long(self.raked, ["geoid", "fips"],
+                     {"population": "rk{y}", "population_upper": "rku{y}"}, SEED_YEARS) \
+            .unionByName(self.raked.select(
+                "geoid", "fips", F.lit(BASE_YEAR).alias("year"),
+                F.expr(base).alias("population"), F.expr(base).alias("population_upper")))
 
 
 def implied_pphu(population: DataFrame, housing: DataFrame) -> DataFrame:

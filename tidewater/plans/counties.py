@@ -41,6 +41,13 @@ def load_county_codes(codes: DataFrame) -> DataFrame:
               .select("fips", "state", "state_fp", "county_fp", "county_name", "class_fp"))
 
 
+def county_keys(codes: DataFrame) -> DataFrame:
+    """Distinct fips of the listed, non-territory counties (no name cleaning)."""
+    return (filter_states(codes)
+            .select(F.concat(zero_pad("state_fp", 2), zero_pad("county_fp", 3)).alias("fips"))
+            .distinct())
+
+
 def _history_rows(history: DataFrame) -> DataFrame:
     """Distinct county-total rows with the number of differing rows of their fips."""
     d = history.distinct()

@@ -45,9 +45,8 @@ DIST_SCHEMA = StructType([StructField("u", LongType()), StructField("ux", LongTy
                           StructField("uy", LongType()), StructField("dist", DoubleType())])
 REACH_SCHEMA = StructType([StructField("cell_id", LongType()), StructField("geoid", StringType()),
                            StructField("elevation_m", DoubleType()),
-                           StructField("reach_m", DoubleType())])
-TILE_COLUMNS = ["tx", "ty", "cell_id", "geoid", "grid_x", "grid_y", "elevation_m", "sea",
-                "halo", "seed"]
+                           StructField("reach_m", DoubleType()),
+                           StructField("area_m2", DoubleType())])
 
 
 def _cell(c: str, side: int) -> Column:
@@ -57,9 +56,10 @@ def _cell(c: str, side: int) -> Column:
 def tiled_cells(cells: DataFrame, tile: int) -> DataFrame:
     """Cells keyed by tile, plus halo copies of border cells for the neighbouring tiles."""
     c = cells.select("cell_id", "geoid", "grid_x", "grid_y", "elevation_m",
+                     F.col("area_m2").cast("double").alias("area_m2"),
                      F.coalesce(F.col("land_class") == OCEAN, F.lit(False)).alias("sea"))
     c = c.withColumn("tx", _cell("grid_x", tile)).withColumn("ty", _cell("grid_y", tile))
-    own = c.select("tx", "ty", "cell_id", "geoid", "grid_x", "grid_y", "elevation_m", "sea",
+    own = c.select("tx", "ty", "cell_id", "geoid", "grid_x", "grid_y", "elevation_m", "area_m2", "sea",
                    F.lit(False).alias("halo"), F.lit(False).alias("seed"))
     lx = F.col("grid_x") - F.col("tx") * tile
     ly = F.col("grid_y") - F.col("ty") * tile
@@ -74,7 +74,8 @@ def tiled_cells(cells: DataFrame, tile: int) -> DataFrame:
                      F.explode(F.filter(targets, lambda t: t.isNotNull())).alias("t"))
              .select(F.col("t.tx").alias("tx"), F.col("t.ty").alias("ty"), "cell_id",
                      F.lit(None).cast("string").alias("geoid"), "grid_x", "grid_y",
-                     "elevation_m", "sea", F.lit(True).alias("halo"), F.lit(False).alias("seed")))
+                     "elevation_m", F.lit(None).cast("double").alias("area_m2"), "sea",
+                     F.lit(True).alias("halo"), F.lit(False).alias("seed")))
     return own.unionByName(halo)
 
 
@@ -109,7 +110,7 @@ def _as_seeds(dist: DataFrame, side: int) -> DataFrame:
 
 
 def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
-    """reach_m of every non-sea cell: cell_id, geoid, elevation_m, reach_m.
+    """reach_m of every non-sea cell: cell_id, geoid, elevation_m, reach_m, area_m2.
 
     ``cells`` needs cell_id, geoid, grid_x, grid_y, elevation_m and land_class; exact
     repeated rows are allowed (each tile keeps a cell once).
@@ -149,7 +150,8 @@ def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
             _cell("ux", tile).alias("tx"), _cell("uy", tile).alias("ty"),
             F.col("u").alias("cell_id"), F.lit(None).cast("string").alias("geoid"),
             F.col("ux").cast("int").alias("grid_x"), F.col("uy").cast("int").alias("grid_y"),
-            F.col("dist").alias("elevation_m"), F.lit(False).alias("sea"),
+            F.col("dist").alias("elevation_m"), F.lit(None).cast("double").alias("area_m2"),
+            F.lit(False).alias("sea"),
             F.lit(False).alias("halo"), F.lit(True).alias("seed"))
     data = tiles if seeds is None else tiles.unionByName(seeds)
     return data.groupBy("tx", "ty").applyInPandas(minimax.tile_solve, REACH_SCHEMA)
