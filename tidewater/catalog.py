@@ -7,7 +7,7 @@ DataFrames; nothing is read until a job runs an action.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,39 +17,48 @@ from tidewater.plans import census, counties, survey
 
 @dataclass(frozen=True)
 class Tables:
+    """Landed inputs under ``root``; ``frames`` replaces any raw input by a DataFrame of
+    the same schema (used to run the jobs on inputs built elsewhere)."""
+
     spark: SparkSession
-    root: str
+    root: str | None = None
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
 
+    def _raw(self, name: str, reader) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        return reader(self.spark, self.path(name))
+
     # raw inputs ---------------------------------------------------------------------
     def county_codes_raw(self) -> DataFrame:
-        return sources.read_county_codes(self.spark, self.path("county_codes"))
+        return self._raw("county_codes", sources.read_county_codes)
 
     def county_history(self) -> DataFrame:
-        return sources.read_controls(self.spark, self.path("county_history"))
+        return self._raw("county_history", sources.read_controls)
 
     def decennial_raw(self) -> DataFrame:
-        return sources.read_decennial_extracts(self.spark, self.path("decennial_raw"))
+        return self._raw("decennial_raw", sources.read_decennial_extracts)
 
     def survey_raw(self) -> DataFrame:
-        return sources.read_survey_extracts(self.spark, self.path("survey_raw"))
+        return self._raw("survey_raw", sources.read_survey_extracts)
 
     def projections(self) -> DataFrame:
-        return sources.read_county_projections(self.spark, self.path("county_projections"))
+        return self._raw("county_projections", sources.read_county_projections)
 
     def zone_counts(self) -> DataFrame:
-        return sources.read_zone_counts(self.spark, self.path("zone_counts"))
+        return self._raw("zone_counts", sources.read_zone_counts)
 
     def grid_cells(self) -> DataFrame:
-        return sources.read_grid_cells(self.spark, self.path("grid_cells"))
+        return self._raw("grid_cells", sources.read_grid_cells)
 
     def flood_curve(self) -> DataFrame:
-        return sources.read_flood_curve(self.spark, self.path("flood_curve"))
+        return self._raw("flood_curve", sources.read_flood_curve)
 
     def scenarios(self) -> DataFrame:
-        return sources.read_scenarios(self.spark, self.path("slr_scenarios"))
+        return self._raw("slr_scenarios", sources.read_scenarios)
 
     # cleaned inputs -----------------------------------------------------------------
     def counties(self) -> DataFrame:

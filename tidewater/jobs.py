@@ -325,3 +325,105 @@ def approx_pphu_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return an.delivery_audit(t.survey_raw(), t.decennial_raw())
+
+
+# exposure reports ---------------------------------------------------------------------
+
+from tidewater.plans import cells as cl  # noqa: E402
+
+
+def approach_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    cells = ex.land_cells(t.grid_cells())
+    zones = t.census_zones()
+    return ex.approach_comparison(cells, ex.binary_exposure(cells, zones), zones)
+
+
+def expected_exposed_population(spark: SparkSession, root: str, slr_m: float = 0.0) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.expected_exposed(ex.land_cells(t.grid_cells()), t.flood_curve(), t.census_zones(), slr_m)
+
+
+def zone_hypsometry(spark: SparkSession, root: str) -> DataFrame:
+    return ex.zone_hypsometry(ex.land_cells(Tables(spark, root).grid_cells()))
+
+
+def first_loss_level(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.first_loss_level(ex.land_loss(_dry(t, tile)), t.scenarios())
+
+
+def dry_density(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.dry_density(_dry(t, tile), t.census_zones())
+
+
+def tide_sensitivity(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.tide_sensitivity(ex.land_loss(_dry(t, tile)), t.census_zones())
+
+
+def county_exposure_rank(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.county_exposure_rank(ex.exposure_summary(_typology(t, tile=tile)), t.census_zones())
+
+
+def probability_typology(spark: SparkSession, root: str, approach: str = "envelope",
+                         slr_m: float = 0.0) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.probability_typology(ex.land_cells(t.grid_cells()), t.flood_curve(),
+                                   t.census_zones(), approach, slr_m)
+
+
+def cell_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    return cl.cell_quality_audit(Tables(spark, root).grid_cells())
+
+
+def ingest_grid_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _publish(cl.ingest_grid_cells(Tables(spark, root).grid_cells()), out)
+
+
+def quarantine_grid_cells(spark: SparkSession, root: str) -> DataFrame:
+    return cl.quarantine_grid_cells(Tables(spark, root).grid_cells())
+
+
+def approx_loss_quantiles(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    loss = ex.land_loss(_dry(Tables(spark, root), tile)).withColumn(
+        "fips", F.substring("geoid", 1, 5))
+    return an.approx_county_quantiles(loss, ["fips", "slr_ft"], "loss", [0.5, 0.9], ["p50", "p90"])
+
+
+def historic_exposure(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    t = Tables(spark, root)
+    return ex.historic_exposure(backcast_population(spark, root), ex.land_loss(_dry(t, tile)))
+
+
+def exposure_rollup(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    return ex.exposure_rollup(exposure_summary(spark, root, tile=tile))
+
+
+def exposure_year_table(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    return ex.exposure_year_table(exposure_summary(spark, root, tile=tile))
+
+
+def projected_exposure(spark: SparkSession, root: str, series: str = "mid",
+                       tide_ft: int = ex.DEFAULT_TIDE_FT, tile: int = TILE) -> DataFrame:
+    t = Tables(spark, root)
+    loss = ex.land_loss(_dry(t, tile))
+    zones = loss.select("geoid").distinct()
+    proj = an.project_population(backcast_population(spark, root), t.projections())
+    pop_at = ex.projected_population_at(proj, t.census_zones(), zones, t.scenarios(), series)
+    return ex.projected_exposure(loss, pop_at, tide_ft)
+
+
+# runs on given inputs -----------------------------------------------------------------
+
+def run_backcast(tables: Tables) -> DataFrame:
+    """The back-cast (point and upper) of any set of inputs, raw frames included."""
+    return _backcast(tables).population()
+
+
+def run_typology(tables: Tables, reach: DataFrame, tide_ft: int = ex.DEFAULT_TIDE_FT) -> DataFrame:
+    """Zone exposure typology from cell reach levels (cell_id, geoid, area_m2, reach_m)."""
+    loss = ex.land_loss(ex.dry_area(reach, tables.scenarios()))
+    return ex.zone_typology(loss, tables.census_zones(), tables.scenarios(), tide_ft)

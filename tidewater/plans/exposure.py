@@ -194,3 +194,187 @@ def flood_probability(grid: DataFrame, curve: DataFrame, slr_m: float = 0.0) ->
     j = cells.crossJoin(F.broadcast(curve_knots(curve)))
     x = F.col("elevation_m") - F.lit(slr_m)
     return j.select("cell_id", "geoid", "approach", interpolate(F.col("knots"), x).alias("probability"))
+
+
+def _zone_pop(zones: DataFrame) -> DataFrame:
+    return zones.select("geoid", F.col("population").alias("_pop"))
+
+
+def approach_comparison(cells: DataFrame, binary: DataFrame, zones: DataFrame) -> DataFrame:
+    """People at risk per county under the three thresholds and the typology's classes."""
+    thr = binary.groupBy(parent_key("geoid").alias("fips"), "approach").agg(
+        F.sum("at_risk_population").alias("population"))
+    cls = exposure_class(F.col("elevation_m"))
+    per = cells.groupBy("geoid").agg(
+        F.sum("area_m2").alias("_land"),
+        *[F.coalesce(F.sum(F.when(cls == name, F.col("area_m2"))), F.lit(0)).alias(name)
+          for name, _ in CLASS_LIMITS_M])
+    per = per.join(_zone_pop(zones), "geoid", "left")
+    items = ", ".join(f"struct('{n}' as approach, {n} as _a)" for n, _ in CLASS_LIMITS_M)
+    long = per.select("geoid", "_land", "_pop", F.expr(f"inline(array({items}))"))
+    typ = long.groupBy(parent_key("geoid").alias("fips"), "approach").agg(
+        F.sum(safe_div(F.col("_pop") * F.col("_a"), "_land")).alias("population"))
+    return thr.unionByName(typ)
+
+
+def expected_exposed(cells: DataFrame, curve: DataFrame, zones: DataFrame,
+                     slr_m: float = 0.0) -> DataFrame:
+    """Expected people flooded per zone and approach: population x area-weighted
+    probability (cells without an elevation add nothing)."""
+    land = cells.groupBy("geoid").agg(F.sum("area_m2").alias("_land"))
+    knots = curve_knots(curve)
+    wet = cells.where(F.col("elevation_m").isNotNull()).crossJoin(F.broadcast(knots)).select(
+        "geoid", "approach",
+        (F.col("area_m2") * interpolate(F.col("knots"), F.col("elevation_m") - F.lit(slr_m)))
+        .alias("_ap"))
+    sums = wet.groupBy("geoid", "approach").agg(F.sum("_ap").alias("_s"))
+    grid = land.crossJoin(F.broadcast(knots.select("approach")))
+    j = grid.join(sums, ["geoid", "approach"], "left").join(_zone_pop(zones), "geoid", "left")
+    share = safe_div(F.coalesce("_s", F.lit(0.0)), F.col("_land") * 100)
+    return j.select("geoid", "approach", (F.col("_pop") * share).alias("expected"))
+
+
+def zone_hypsometry(cells: DataFrame, band_m: float = 0.25) -> DataFrame:
+    """Land area per zone and elevation band (band_low_m = floor(e / band) * band)."""
+    band = F.floor(F.col("elevation_m") / band_m) * F.lit(band_m)
+    return cells.groupBy("geoid", band.alias("band_low_m")).agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("area_m2").cast("long").alias("area_m2"))
+
+
+def first_loss_level(loss: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Lowest scenario at which each zone loses land, the loss there and its year."""
+    g = loss.groupBy("geoid").agg(
+        F.min(F.when(F.col("loss") > 0, F.struct("slr_ft", "loss"))).alias("_f"))
+    g = g.select("geoid", F.col("_f.slr_ft").alias("first_slr_ft"),
+                 F.col("_f.loss").alias("loss_at_first"))
+    s = scenarios.select(F.col("slr_ft").alias("first_slr_ft"), "year")
+    return g.join(F.broadcast(s), "first_slr_ft", "left").select(
+        "geoid", "first_slr_ft", "year", "loss_at_first")
+
+
+def dry_density(dry: DataFrame, zones: DataFrame) -> DataFrame:
+    """People per square kilometre of remaining dry land."""
+    j = dry.join(_zone_pop(zones), "geoid", "left")
+    return j.select("geoid", "slr_ft",
+                    safe_div("_pop", F.col("dry_area_m2") / F.lit(1_000_000.0)).alias("density"))
+
+
+def tide_sensitivity(loss: DataFrame, zones: DataFrame, tides: list[int] = (0, 1, 2, 3)) -> DataFrame:
+    """County direct and indirect exposure for several assumed highest tides."""
+    df = with_loss_at(loss, {f"_l{t}": t for t in tides}).join(_zone_pop(zones), "geoid", "left")
+    pop = F.col("_pop").cast("double")
+    items = ", ".join(f"struct({t} as tide_ft, _d{t} as direct, _i{t} as indirect)" for t in tides)
+    cols = []
+    for t in tides:
+        cols += [(pop * F.col(f"_l{t}")).alias(f"_d{t}"), _indirect(pop, F.col(f"_l{t}")).alias(f"_i{t}")]
+    wide = df.select("geoid", "slr_ft", *cols)
+    long = wide.select(parent_key("geoid").alias("fips"), "slr_ft", F.expr(f"inline(array({items}))"))
+    return long.groupBy("fips", "slr_ft", "tide_ft").agg(F.sum("direct").alias("direct"),
+                                                         F.sum("indirect").alias("indirect"))
+
+
+def county_exposure_rank(summary: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
+    """Top counties by share of people directly exposed, per scenario."""
+    from tidewater.operators.ranking import top_k
+    direct = summary.where(F.col("class") == "Direct").select("fips", "slr_ft",
+                                                               F.col("population").alias("direct"))
+    pop = zones.groupBy("fips").agg(F.sum("population").alias("population"))
+    j = direct.join(pop, "fips", "left").withColumn("share", safe_div("direct", "population"))
+    j = j.where(F.col("share").isNotNull())
+    r = top_k(j, ["slr_ft"], [F.col("share").desc(), F.col("fips").asc()], k, salt="fips")
+    return r.select("slr_ft", F.col("rank").cast("int").alias("rank"), "fips", "direct",
+                    "population", "share")
+
+
+PROBABILITY_CLASSES = ["inundated", "direct", "indirect", "unexposed"]
+
+
+def probability_typology(cells: DataFrame, curve: DataFrame, zones: DataFrame,
+                         approach: str = "envelope", slr_m: float = 0.0,
+                         lecz_m: float = 10.0) -> DataFrame:
+    """Area and people per zone in each class by flood probability of the land."""
+    knots = curve_knots(curve).where(F.col("approach") == approach).select("knots")
+    x = F.col("elevation_m") - F.lit(slr_m)
+    p = interpolate(F.col("knots"), x)
+    c = cells.crossJoin(F.broadcast(knots)).withColumn("_p", p)
+    cls = (F.when(F.col("elevation_m").isNull(), "unexposed")
+           .when(F.col("_p") >= 50, "inundated")
+           .when((F.col("_p") > 0) & (F.col("_p") < 50), "direct")
+           .when((F.col("_p") == 0) & (x <= lecz_m), "indirect")
+           .otherwise("unexposed"))
+    per = c.groupBy("geoid").agg(
+        F.sum("area_m2").alias("_land"),
+        *[F.coalesce(F.sum(F.when(cls == n, F.col("area_m2"))), F.lit(0)).alias(n)
+          for n in PROBABILITY_CLASSES])
+    per = per.join(_zone_pop(zones), "geoid", "left")
+    items = ", ".join(f"struct('{n}' as class, {n} as area_m2)" for n in PROBABILITY_CLASSES)
+    long = per.select("geoid", "_land", "_pop", F.expr(f"inline(array({items}))"))
+    return long.select("geoid", "class", F.col("area_m2").cast("long").alias("area_m2"),
+                       safe_div(F.col("_pop") * F.col("area_m2"), "_land").alias("population"))
+
+
+def historic_exposure(population: DataFrame, loss: DataFrame) -> DataFrame:
+    """People living in each census year on land each scenario will take, per county."""
+    pop = population.select("geoid", "fips", "year", "population")
+    zones = loss.select("geoid").distinct()
+    j = pop.join(loss, "geoid")
+    e = j.groupBy("fips", "year", "slr_ft").agg(
+        F.sum(F.col("population") * F.col("loss")).alias("exposed"),
+        F.count(F.col("population") * F.col("loss")).alias("zones"))
+    p = pop.join(zones, "geoid", "left_semi").groupBy("fips", "year").agg(
+        F.sum("population").alias("population"))
+    return e.join(p, ["fips", "year"], "left").select("fips", "year", "slr_ft", "population",
+                                                     "exposed", "zones")
+
+
+def exposure_rollup(summary: DataFrame) -> DataFrame:
+    """Exposure summary totalled per state and overall, beside the county rows."""
+    null_s = F.lit(None).cast("string")
+    county = summary.select(F.lit("county").alias("level"), null_s.alias("state_fp"), "fips",
+                            "slr_ft", "year", "class", "class_rank", "population", "band_population")
+    aggs = [F.sum("population").alias("population"), F.sum("band_population").alias("band_population")]
+    state = summary.groupBy(parent_key("fips", 2).alias("state_fp"), "slr_ft", "year", "class",
+                            "class_rank").agg(*aggs)
+    state = state.select(F.lit("state").alias("level"), "state_fp", null_s.alias("fips"),
+                         "slr_ft", "year", "class", "class_rank", "population", "band_population")
+    total = summary.groupBy("slr_ft", "year", "class", "class_rank").agg(*aggs)
+    total = total.select(F.lit("all").alias("level"), null_s.alias("state_fp"), null_s.alias("fips"),
+                         "slr_ft", "year", "class", "class_rank", "population", "band_population")
+    return county.unionByName(state).unionByName(total)
+
+
+def exposure_year_table(summary: DataFrame) -> DataFrame:
+    """Case-study table in printed form: one row per county and scenario year."""
+    s = summary.where(F.col("year").isNotNull())
+    return s.groupBy("fips", "year", "slr_ft").agg(
+        *[F.max(F.when(F.col("class") == name, F.col("population"))).alias(name.lower())
+          for name in ("Inundated", "Direct", "Indirect")])
+
+
+def projected_population_at(projected: DataFrame, census: DataFrame, zones: DataFrame,
+                            scenarios: DataFrame, series: str = "mid") -> DataFrame:
+    """Zone population in each scenario's year: straight line between the decade points
+    around it (2010 = census count, later decades = projection of ``series``)."""
+    pts = (projected.where(F.col("series") == series).select("geoid", "year", "population")
+           .unionByName(census.select("geoid", F.lit(2010).alias("year"),
+                                      F.col("population").cast("double").alias("population"))))
+    sc = scenarios.where(F.col("year").isNotNull()).select("slr_ft", F.col("year").alias("y"))
+    zs = zones.crossJoin(F.broadcast(sc))
+    d0 = (F.floor(F.col("y") / 10) * 10).cast("int")
+    zs = zs.withColumn("_d0", d0).withColumn("_d1", F.when(F.col("y") == d0, d0).otherwise(d0 + 10))
+    p0 = pts.select("geoid", F.col("year").alias("_d0"), F.col("population").alias("_p0"))
+    p1 = pts.select("geoid", F.col("year").alias("_d1"), F.col("population").alias("_p1"))
+    j = zs.join(p0, ["geoid", "_d0"], "left").join(p1, ["geoid", "_d1"], "left")
+    frac = (F.col("y") - F.col("_d0")) / F.lit(10.0)
+    val = F.when(F.col("y") == F.col("_d0"), F.col("_p0")).otherwise(
+        F.col("_p0") + frac * (F.col("_p1") - F.col("_p0")))
+    return j.select("geoid", "slr_ft", F.col("y").alias("year"), val.alias("population"))
+
+
+def projected_exposure(loss: DataFrame, pop_at: DataFrame, tide_ft: int = DEFAULT_TIDE_FT) -> DataFrame:
+    """Typology in each scenario's year with the zone's population of that year."""
+    df = with_loss_at(loss, {"_lp": tide_ft}).join(pop_at, ["geoid", "slr_ft"])
+    pop = F.col("population")
+    return df.select("geoid", parent_key("geoid").alias("fips"), "slr_ft", "year",
+                     "population", (pop * F.col("loss")).alias("inundated"),
+                     (pop * F.col("_lp")).alias("direct"), _indirect(pop, F.col("_lp")).alias("indirect"))
