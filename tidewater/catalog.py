@@ -23,6 +23,14 @@ class Tables:
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    _memo: dict[str, DataFrame] = field(default_factory=dict, compare=False, repr=False)
+
+    def _once(self, key: str, build) -> DataFrame:
+        """Build each input once per Tables: the same DataFrame object is reused, so its
+        files are listed and its plan analysed a single time."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
@@ -30,7 +38,7 @@ class Tables:
     def _raw(self, name: str, reader) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
-        return reader(self.spark, self.path(name))
+        return self._once(name, lambda: reader(self.spark, self.path(name)))
 
     # raw inputs ---------------------------------------------------------------------
     def county_codes_raw(self) -> DataFrame:
@@ -62,22 +70,22 @@ class Tables:
 
     # cleaned inputs -----------------------------------------------------------------
     def counties(self) -> DataFrame:
-        return counties.load_county_codes(self.county_codes_raw())
+        return self._once("counties", lambda: counties.load_county_codes(self.county_codes_raw()))
 
     def county_keys(self) -> DataFrame:
-        return counties.county_keys(self.county_codes_raw())
+        return self._once("county_keys", lambda: counties.county_keys(self.county_codes_raw()))
 
     def controls(self) -> DataFrame:
-        return counties.load_county_controls(self.county_history())
+        return self._once("controls", lambda: counties.load_county_controls(self.county_history()))
 
     def decennial(self) -> DataFrame:
-        return census.ingest_decennial(self.decennial_raw(), self.county_keys())
+        return self._once("decennial", lambda: census.ingest_decennial(self.decennial_raw(), self.county_keys()))
 
     def survey(self) -> DataFrame:
-        return survey.ingest_survey(self.survey_raw(), self.county_keys())
+        return self._once("survey", lambda: survey.ingest_survey(self.survey_raw(), self.county_keys()))
 
     def census_zones(self) -> DataFrame:
-        return census.census_zones(self.decennial())
+        return self._once("census_zones", lambda: census.census_zones(self.decennial()))
 
     def vintages(self) -> DataFrame:
-        return survey.survey_vintages(self.survey())
+        return self._once("vintages", lambda: survey.survey_vintages(self.survey()))

@@ -95,7 +95,15 @@ def unmatched_zones(spark: SparkSession, root: str) -> DataFrame:
 # back-cast steps ----------------------------------------------------------------------
 
 def _backcast(t: Tables) -> bc.Backcast:
-    return bc.Backcast(t.survey(), t.census_zones(), t.controls())
+    return t._once("backcast", lambda: bc.Backcast(t.survey(), t.census_zones(), t.controls()))
+
+
+def _both(t: Tables) -> DataFrame:
+    return t._once("population", lambda: _backcast(t).population())
+
+
+def _point(t: Tables) -> DataFrame:
+    return _both(t).select("geoid", "fips", "year", "population")
 
 
 def cumulative_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -114,9 +122,7 @@ def adjustment_factors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _housing(t: Tables) -> DataFrame:
-    stock = bc.stock_wide(t.survey())
-    cf = bc.county_frame(bc.county_totals_wide(stock), bc.controls_wide(t.controls()))
-    return bc.allocate_housing(bc.allocated(stock, cf))
+    return bc.allocate_housing(_backcast(t).alloc)
 
 
 def allocate_housing(spark: SparkSession, root: str) -> DataFrame:
@@ -142,12 +148,11 @@ def rake_to_controls(spark: SparkSession, root: str) -> DataFrame:
 
 def backcast_both(spark: SparkSession, root: str) -> DataFrame:
     """Point and upper back-casts side by side (population, population_upper)."""
-    return _backcast(Tables(spark, root)).population()
+    return _both(Tables(spark, root))
 
 
 def backcast_population(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    df = backcast_both(spark, root).select("geoid", "fips", "year", "population")
-    return _publish(df, out)
+    return _publish(_point(Tables(spark, root)), out)
 
 
 def backcast_upper(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -158,7 +163,7 @@ def backcast_upper(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def implied_pphu(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return bc.implied_pphu(backcast_population(spark, root), _housing(t))
+    return bc.implied_pphu(_point(t), _housing(t))
 
 
 # exposure -----------------------------------------------------------------------------
@@ -278,17 +283,17 @@ def backcast_wide_export(spark: SparkSession, root: str, out: str | None = None)
 
 def project_population(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return an.project_population(backcast_population(spark, root), t.projections())
+    return an.project_population(_point(t), t.projections())
 
 
 def validate_estimates(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return an.validate_estimates(backcast_population(spark, root), t.zone_counts())
+    return an.validate_estimates(_point(t), t.zone_counts())
 
 
 def conservation_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return an.conservation_audit(backcast_population(spark, root), _housing(t), t.controls())
+    return an.conservation_audit(_point(t), _housing(t), t.controls())
 
 
 def county_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -395,7 +400,7 @@ def approx_loss_quantiles(spark: SparkSession, root: str, tile: int = TILE) -> D
 
 def historic_exposure(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
     t = Tables(spark, root)
-    return ex.historic_exposure(backcast_population(spark, root), ex.land_loss(_dry(t, tile)))
+    return ex.historic_exposure(_point(t), ex.land_loss(_dry(t, tile)))
 
 
 def exposure_rollup(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
@@ -411,7 +416,7 @@ def projected_exposure(spark: SparkSession, root: str, series: str = "mid",
     t = Tables(spark, root)
     loss = ex.land_loss(_dry(t, tile))
     zones = loss.select("geoid").distinct()
-    proj = an.project_population(backcast_population(spark, root), t.projections())
+    proj = an.project_population(_point(t), t.projections())
     pop_at = ex.projected_population_at(proj, t.census_zones(), zones, t.scenarios(), series)
     return ex.projected_exposure(loss, pop_at, tide_ft)
 

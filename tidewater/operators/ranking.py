@@ -62,26 +62,22 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     brackets = brackets.select(*keys, "b.i", "b.lo", "b.hi")
     dv = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     j = dv.join(brackets, keys)
-    per = j.groupBy(*keys, "i", "lo", "hi").agg(
-        F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below"),
-        F.array_sort(F.collect_list(F.when((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")),
-                                           F.struct("_v", "_c")))).alias("cand"))
-    per = per.join(counts, keys)
+    below = j.groupBy(*keys, "i").agg(
+        F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below"))
+    cand = j.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    # running count over the bounded candidate set of one group and bracket
+    w = (Window.partitionBy(*keys, "i").orderBy("_v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cand = cand.withColumn("_run", F.sum("_c").over(w)).join(below, keys + ["i"]).join(counts, keys)
     q = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1)
     h = (F.col("n") - 1) * q + 1
     fl = F.floor(h)
-    # cumulative counts over the sorted candidates, to find the value holding a rank
-    cum = F.transform("cand", lambda c, k: F.struct(
-        c["_v"].alias("v"),
-        (F.col("below") + F.aggregate(F.slice("cand", 1, k + 1), F.lit(0).cast("long"),
-                                      lambda acc, x: acc + x["_c"])).alias("upto")))
-
-    def at_rank(r: Column) -> Column:
-        return F.try_element_at(F.filter(cum, lambda x: x["upto"] >= r), F.lit(1))["v"]
-
-    x_lo, x_hi = at_rank(fl), at_rank(F.least(fl + 1, F.col("n")))
-    value_at = x_lo + (h - fl) * (x_hi - x_lo)
-    res = per.select(*keys, "i", F.when(F.col("n") > 0, value_at).alias("_q"))
-    wide = res.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, F.col("_q"))).alias(nm)
+    upto = F.col("below") + F.col("_run")
+    per = cand.groupBy(*keys, "i").agg(
+        F.min(F.when(upto >= fl, F.col("_v"))).alias("_x0"),
+        F.min(F.when(upto >= F.least(fl + 1, F.col("n")), F.col("_v"))).alias("_x1"),
+        F.first(h - fl).alias("_frac"))
+    value_at = F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))
+    wide = per.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, value_at)).alias(nm)
                                    for i, nm in enumerate(names)])
     return counts.join(wide, keys, "left").select(*keys, "n", *names)

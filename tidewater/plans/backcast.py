@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import safe_div, strict_sum
 from tidewater.plans.survey import survey_zone_wide
 from tidewater.schemas import BASE_YEAR, CENSUS_YEARS
+from tidewater.session import cut_lineage
 
 SEED_YEARS = [y for y in CENSUS_YEARS if y != BASE_YEAR]
 VARIANTS = {"": "e", "_upper": "u"}   # output suffix -> per-year input column prefix
@@ -188,11 +189,17 @@ class Backcast:
     """
 
     def __init__(self, survey: DataFrame, census: DataFrame, controls: DataFrame,
-                 survey_year: int = 2012):
+                 survey_year: int = 2012, materialize: bool = True):
+        stock = stock_wide(survey, survey_year)
+        ctl = controls_wide(controls)
+        if materialize:
+            # one row per zone (and per county): cutting lineage here keeps every later
+            # plan small and lets a lost executor restart from these tables
+            stock, census, ctl = cut_lineage(stock), cut_lineage(census), cut_lineage(ctl)
         self.census = census
         self.controls = controls
-        self.stock = stock_wide(survey, survey_year)
-        self.ctl_wide = controls_wide(controls)
+        self.stock = stock
+        self.ctl_wide = ctl
         self.totals = county_totals_wide(self.stock)
         self.county = county_frame(self.totals, self.ctl_wide)
         self.alloc = allocated(self.stock, self.county)
