@@ -432,3 +432,9 @@ def run_typology(tables: Tables, reach: DataFrame, tide_ft: int = ex.DEFAULT_TID
     """Zone exposure typology from cell reach levels (cell_id, geoid, area_m2, reach_m)."""
     loss = ex.land_loss(ex.dry_area(reach, tables.scenarios()))
     return ex.zone_typology(loss, tables.census_zones(), tables.scenarios(), tide_ft)
+
+
+def zone_exposure_typology_of(tables: Tables, tide_ft: int = ex.DEFAULT_TIDE_FT,
+                              tile: int = TILE) -> DataFrame:
+    """Zone exposure typology of any set of inputs."""
+    return _typology(tables, tide_ft, tile)
