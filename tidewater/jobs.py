@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from tidewater.catalog import Tables
 from tidewater.plans import backcast as bc
+from tidewater.plans import analysis as an
+from tidewater.plans import cells as cl
 from tidewater.plans import census, counties, survey
+from tidewater.plans import elevation as elv
+from tidewater.plans import exposure as ex
 from tidewater.schemas import BASE_YEAR
 from tidewater.sources.writers import replace_table
 
@@ -168,8 +172,6 @@ def implied_pphu(spark: SparkSession, root: str) -> DataFrame:
 
 # exposure -----------------------------------------------------------------------------
 
-from tidewater.plans import elevation as elv  # noqa: E402
-from tidewater.plans import exposure as ex  # noqa: E402
 
 TILE = 256
 FANOUT = 8
@@ -247,7 +249,6 @@ def flood_probability(spark: SparkSession, root: str, slr_m: float = 0.0) -> Dat
 
 # back-cast reports --------------------------------------------------------------------
 
-from tidewater.plans import analysis as an  # noqa: E402
 
 
 def backcast_wide(both: DataFrame) -> DataFrame:
@@ -334,7 +335,6 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # exposure reports ---------------------------------------------------------------------
 
-from tidewater.plans import cells as cl  # noqa: E402
 
 
 def approach_comparison(spark: SparkSession, root: str) -> DataFrame:
