@@ -193,9 +193,9 @@ class Backcast:
         stock = stock_wide(survey, survey_year)
         ctl = controls_wide(controls)
         if materialize:
-            # one row per zone (and per county): cutting lineage here keeps every later
-            # plan small and lets a lost executor restart from these tables
-            stock, census, ctl = cut_lineage(stock), cut_lineage(census), cut_lineage(ctl)
+            # one row per zone: cutting lineage here keeps every later plan small and
+            # lets a lost executor restart from these tables instead of the raw extracts
+            stock, census = cut_lineage(stock), cut_lineage(census)
         self.census = census
         self.controls = controls
         self.stock = stock
