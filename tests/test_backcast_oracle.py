@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tidewater import jobs
-from tidewater.plans import reference_sql as R
+from tidewater.plans import backcast_sql as R
 from tests.conftest import assert_same, data_dir, duck
 
 CASES = [

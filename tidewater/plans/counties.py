@@ -17,7 +17,7 @@ def filter_states(df: DataFrame, col: str = "state_fp", max_code: int = MAX_STAT
 
 
 def fill_missing(df: DataFrame, cols: list[str], value: int = 0) -> DataFrame:
-    """Read missing counts as ``value`` (the reference pipeline treats them as zero)."""
+    """Read missing counts as ``value`` (the published method treats them as zero)."""
     return df.na.fill(value, subset=cols)
 
 

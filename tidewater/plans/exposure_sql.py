@@ -5,7 +5,7 @@ the tests compare the two. The census zone population comes from the same cleani
 statements as the back-cast checks.
 """
 
-from tidewater.plans.reference_sql import _CLEAN
+from tidewater.plans.backcast_sql import _CLEAN
 
 _LAND = """
 land AS (SELECT DISTINCT * FROM grid_cells WHERE land_class <> 'ocean' AND geoid IS NOT NULL)

@@ -1,11 +1,11 @@
 """DuckDB statements for the quarantine, survey, audit and back-cast report jobs.
 
 Written over views named after the landed tables, reusing the cleaning and back-cast
-statements of :mod:`tidewater.plans.reference_sql`; the tests compare them with the
+statements of :mod:`tidewater.plans.backcast_sql`; the tests compare them with the
 Spark jobs.
 """
 
-from tidewater.plans.reference_sql import _BACKCAST, _CLEAN
+from tidewater.plans.backcast_sql import _BACKCAST, _CLEAN
 
 QUARANTINE_DECENNIAL_SQL = "WITH " + _CLEAN + """,
 d AS (SELECT DISTINCT geoid, name, variable, value, fetched_at FROM decennial_raw),
