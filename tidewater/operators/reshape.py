@@ -38,3 +38,20 @@ def union_extracts(dfs: list[DataFrame]) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
+
+
+def select_range(df: DataFrame, keys: list[str], first: str, last: str,
+                 rename: dict[str, str] | None = None) -> DataFrame:
+    """Keep ``keys`` and the run of adjacent columns from ``first`` to ``last`` (inclusive),
+    optionally renaming some of them."""
+    cols = df.columns
+    i, j = cols.index(first), cols.index(last)
+    run = cols[min(i, j): max(i, j) + 1]
+    rename = rename or {}
+    return df.select(*keys, *[F.col(c).alias(rename.get(c, c)) for c in run if c not in keys])
+
+
+def order_categories(df: DataFrame, col: str, levels: list[str], rank: str = "rank") -> DataFrame:
+    """Add the 1-based position of ``col`` in ``levels`` (null for other values)."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
+    return df.withColumn(rank, F.when(pos > 0, pos.cast("int")))

@@ -154,12 +154,8 @@ def population_rollup(population: DataFrame) -> DataFrame:
 
 def summarize_estimates(population: DataFrame) -> DataFrame:
     """n, min, quartiles, mean and max of non-null zone values per census year."""
-    q = exact_quantiles(population, ["year"], "population", [0.25, 0.5, 0.75],
-                        ["q1", "median", "q3"])
-    s = population.groupBy("year").agg(F.min("population").alias("min"),
-                                       F.avg("population").alias("mean"),
-                                       F.max("population").alias("max"))
-    return q.join(s, "year").select("year", "n", "min", "q1", "median", "mean", "q3", "max")
+    from tidewater.operators.aggregate import summarize_columns
+    return summarize_columns(population, ["year"], "population")
 
 
 def approx_county_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float],

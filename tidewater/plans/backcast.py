@@ -27,7 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import safe_div, strict_sum
+from tidewater.functions import lenient_sum, safe_div, strict_sum
+from tidewater.operators.aggregate import attach_controls, attach_county_totals, merge_census
 from tidewater.plans.survey import survey_zone_wide
 from tidewater.schemas import BASE_YEAR, CENSUS_YEARS
 from tidewater.session import cut_lineage
@@ -97,7 +98,7 @@ def controls_wide(controls: DataFrame) -> DataFrame:
 
 def county_frame(totals: DataFrame, ctl_wide: DataFrame) -> DataFrame:
     """Per county: factors f<y>, fu<y> = ch/tot, ch/totu and counted pphu k<y> = cp/ch."""
-    j = totals.join(ctl_wide, "fips", "left")
+    j = attach_controls(totals, ctl_wide)
     cols = [F.col("fips"), F.col("zones")]
     for y in CENSUS_YEARS:
         cols += [F.col(f"tot{y}"), F.col(f"totu{y}"), F.col(f"ch{y}"), F.col(f"cp{y}"),
@@ -130,7 +131,7 @@ def pphu_ratio(zones: DataFrame, controls: DataFrame, base_year: int = BASE_YEAR
 def allocated(stock: DataFrame, cf: DataFrame) -> DataFrame:
     """Survey zones with housing ah<y> = f<y> * c<y> and ahu<y> (upper variant)."""
     f = cf.select("fips", *[F.col(f"{p}{y}") for y in CENSUS_YEARS for p in ("f", "fu")])
-    j = stock.join(f, "fips", "left")
+    j = attach_county_totals(stock, f)
     return j.select("geoid", "fips", *[
         c for y in CENSUS_YEARS for c in (
             (F.col(f"f{y}") * F.col(f"c{y}")).alias(f"ah{y}"),
@@ -145,12 +146,11 @@ def allocate_housing(alloc: DataFrame) -> DataFrame:
 def seeded(alloc: DataFrame, census: DataFrame, cf: DataFrame, ctl_wide: DataFrame) -> DataFrame:
     """Every zone of the survey or the census with seeds sd<y>, sdu<y> for 1940-2000, the
     counted population cp<y> of its county, the ratio and the census population."""
-    z = census.select("geoid", F.col("fips").alias("_cfips"), F.col("population").alias("census_population"),
-                      "pphu")
-    j = alloc.join(z, "geoid", "full").withColumn("fips", F.coalesce("fips", "_cfips")).drop("_cfips")
+    z = census.select("geoid", "fips", F.col("population").alias("census_population"), "pphu")
+    j = merge_census(alloc, z)
     k = ctl_wide.select("fips", *[safe_div(f"cp{y}", f"ch{y}").alias(f"k{y}") for y in CENSUS_YEARS],
                         *[F.col(f"cp{y}") for y in CENSUS_YEARS])
-    j = j.join(k, "fips", "left")
+    j = attach_county_totals(j, k)
     ratio = safe_div("pphu", f"k{BASE_YEAR}")
     cols = [F.col("geoid"), F.col("fips"), F.col("census_population"), ratio.alias("ratio")]
     for y in SEED_YEARS:
@@ -167,9 +167,9 @@ def seed_population(seeds: DataFrame) -> DataFrame:
 def raked(seeds: DataFrame) -> DataFrame:
     """Second rake in one pass: rk<y> = sd<y> * cp<y> / ssd<y>, ssd the county's non-null sum."""
     sums = seeds.groupBy("fips").agg(*[
-        F.coalesce(F.sum(f"{p}{y}"), F.lit(0.0)).alias(f"s{p}{y}")
+        lenient_sum(f"{p}{y}", 0.0).alias(f"s{p}{y}")
         for y in SEED_YEARS for p in ("sd", "sdu")])
-    j = seeds.join(sums, "fips", "left")
+    j = attach_county_totals(seeds, sums)
     cols = [F.col("geoid"), F.col("fips"), F.col("census_population")]
     for y in SEED_YEARS:
         cols += [safe_div(F.col(f"sd{y}") * F.col(f"cp{y}"), f"ssd{y}").alias(f"rk{y}"),

@@ -123,9 +123,12 @@ def exposure_summary(typology: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in ("inundated", "direct", "indirect",
                                       "inundated_band", "direct_band", "indirect_band")])
     items = ", ".join(
-        f"struct('{name}' as class, {rank} as class_rank, {name.lower()} as population, "
-        f"{name.lower()}_band as band_population)" for name, rank in CLASS_RANK.items())
-    return g.select("fips", "slr_ft", "year", F.expr(f"inline(array({items}))"))
+        f"struct('{name}' as class, {name.lower()} as population, "
+        f"{name.lower()}_band as band_population)" for name in CLASS_RANK)
+    long = g.select("fips", "slr_ft", "year", F.expr(f"inline(array({items}))"))
+    from tidewater.operators.reshape import order_categories
+    return order_categories(long, "class", list(CLASS_RANK), "class_rank").select(
+        "fips", "slr_ft", "year", "class", "class_rank", "population", "band_population")
 
 
 def stacked_totals(summary: DataFrame) -> DataFrame:

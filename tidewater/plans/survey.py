@@ -96,13 +96,18 @@ def survey_zone_wide(current: DataFrame, year: int = 2012) -> DataFrame:
     return rel.groupBy("geoid").agg(*aggs).withColumn("fips", parent_key("geoid"))
 
 
+def upper_bound(df: DataFrame, estimate: str = "estimate", moe: str = "moe",
+                out: str = "upper") -> DataFrame:
+    """Add ``upper`` = estimate + margin of error (null when either is null)."""
+    return df.withColumn(out, F.col(estimate) + F.col(moe))
+
+
 def survey_vintages(current: DataFrame, year: int = 2012) -> DataFrame:
     """One row per surveyed zone and census year with the stock of the vintage first
     counted that year, its margin, and ``upper`` = estimate + margin."""
     wide = survey_zone_wide(current, year)
     items = ", ".join(f"struct({y} as year, e{y} as estimate, m{y} as moe)" for y in CENSUS_YEARS)
-    return (wide.select("geoid", "fips", F.expr(f"inline(array({items}))"))
-                .withColumn("upper", F.col("estimate") + F.col("moe")))
+    return upper_bound(wide.select("geoid", "fips", F.expr(f"inline(array({items}))")))
 
 
 def survey_wide_table(current: DataFrame, year: int = 2012) -> DataFrame:
