@@ -61,3 +61,13 @@ def test_controls_conflicts_and_fill(spark):
     assert {r.fips for r in got} == {"01003"}
     assert len(got) == 8
     assert [r.housing for r in got if r.year == 1940] == [0]
+
+
+def test_select_range_and_order_categories(spark):
+    from tidewater.operators.reshape import order_categories, select_range
+    df = spark.createDataFrame([("g", 1, 2, 3, 4)], "geoid string, a int, b int, c int, d int")
+    assert select_range(df, ["geoid"], "b", "c", {"c": "cc"}).columns == ["geoid", "b", "cc"]
+    cats = spark.createDataFrame([("Direct",), ("Inundated",), ("Other",)], "class string")
+    got = {r["class"]: r.rank for r in
+           order_categories(cats, "class", ["Indirect", "Direct", "Inundated"]).collect()}
+    assert got == {"Direct": 2, "Inundated": 3, "Other": None}
