@@ -55,14 +55,18 @@ def check(spark, grid, tile, fanout):
             assert abs(r - e) < 1e-12
 
 
-def synthetic(spark, w=37, h=29, seed=3):
-    """A made-up coast: sea on the left, a dune ridge, a low basin, voids and repeats."""
+def synthetic(spark, w=37, h=29, seed=3, sea=3):
+    """A made-up coast: sea on the left, a dune ridge, a low basin, voids, repeats and a
+    walled-in island that no chain joins to the sea."""
     rng = np.random.default_rng(seed)
     rows, cid = [], 0
     for y in range(h):
         for x in range(w):
             cid += 1
-            if x < 3:
+            if 30 <= x <= 34 and 20 <= y <= 24 and (x in (30, 34) or y in (20, 24)):
+                rows.append((cid, "010010009009", x, y, None, 900, "land"))
+                continue
+            if x < sea:
                 rows.append((cid, None, x, y, None if y % 5 == 0 else -2.0, 900, "ocean"))
                 continue
             e = float(rng.uniform(0, 3)) + (2.5 if x == 10 else 0.0) - (1.5 if 14 < x < 20 and 8 < y < 20 else 0)
@@ -73,9 +77,9 @@ def synthetic(spark, w=37, h=29, seed=3):
     return spark.createDataFrame(rows, GRID_CELLS)
 
 
-@pytest.mark.parametrize("tile,fanout", [(4, 2), (8, 3), (64, 8)])
-def test_synthetic_grid(spark, tile, fanout):
-    check(spark, synthetic(spark), tile, fanout)
+@pytest.mark.parametrize("tile,fanout,sea", [(4, 2, 3), (8, 3, 3), (64, 8, 3), (4, 2, 10)])
+def test_synthetic_grid(spark, tile, fanout, sea):
+    check(spark, synthetic(spark, sea=sea), tile, fanout)
 
 
 def test_odd_tables(spark):

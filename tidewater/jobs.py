@@ -20,11 +20,12 @@ from tidewater.sources.writers import replace_table
 
 
 def _publish(df: DataFrame, out: str | None, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``out`` (replacing it) and return the table as read back."""
+    """Write ``df`` to ``out`` (replacing it) and return the table as read back with the
+    written schema (partition keys stay text)."""
     if out is None:
         return df
     replace_table(df, out, partition_by)
-    return df.sparkSession.read.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
 # counties -----------------------------------------------------------------------------
@@ -156,13 +157,13 @@ def backcast_both(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backcast_population(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    return _publish(_point(Tables(spark, root)), out)
+    return _publish(_point(Tables(spark, root)), out, ["fips"])
 
 
 def backcast_upper(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     df = backcast_both(spark, root).select(
         "geoid", "fips", "year", F.col("population_upper").alias("population"))
-    return _publish(df, out)
+    return _publish(df, out, ["fips"])
 
 
 def implied_pphu(spark: SparkSession, root: str) -> DataFrame:
@@ -217,7 +218,7 @@ def indirect_population(spark: SparkSession, root: str, tide_ft: int = ex.DEFAUL
 
 def zone_exposure_typology(spark: SparkSession, root: str, tide_ft: int = ex.DEFAULT_TIDE_FT,
                            out: str | None = None, tile: int = TILE) -> DataFrame:
-    return _publish(_typology(Tables(spark, root), tide_ft, tile), out)
+    return _publish(_typology(Tables(spark, root), tide_ft, tile), out, ["fips"])
 
 
 def exposure_bands(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
@@ -388,8 +389,8 @@ def ingest_grid_cells(spark: SparkSession, root: str, out: str | None = None) ->
     return _publish(cl.ingest_grid_cells(Tables(spark, root).grid_cells()), out)
 
 
-def quarantine_grid_cells(spark: SparkSession, root: str) -> DataFrame:
-    return cl.quarantine_grid_cells(Tables(spark, root).grid_cells())
+def quarantine_grid_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return _publish(cl.quarantine_grid_cells(Tables(spark, root).grid_cells()), out)
 
 
 def approx_loss_quantiles(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
