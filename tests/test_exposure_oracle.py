@@ -15,6 +15,9 @@ CASES = [
     ("zone_hypsometry", R.ZONE_HYPSOMETRY_SQL, ["geoid", "band_low_m"]),
     ("cell_quality_audit", R.CELL_QUALITY_AUDIT_SQL, ["geoid"]),
     ("ingest_grid_cells", R.INGEST_GRID_CELLS_SQL, ["cell_id"]),
+    ("expected_exposed_population", R.EXPECTED_EXPOSED_POPULATION_SQL, ["geoid", "approach"]),
+    ("probability_typology", R.PROBABILITY_TYPOLOGY_SQL, ["geoid", "class"]),
+    ("approach_comparison", R.APPROACH_COMPARISON_SQL, ["fips", "approach"]),
 ]
 
 

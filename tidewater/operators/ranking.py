@@ -38,8 +38,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
        off exactly.
     Returns keys, ``n`` and one column per name; all null (n = 0) for empty groups.
     """
+    from tidewater.session import cut_lineage
     v = F.col(value).cast("double")
-    base = df.select(*keys, v.alias("_v"))
+    # the projected column is read four times below; materialise it once
+    base = cut_lineage(df.select(*keys, v.alias("_v")))
     counts = base.groupBy(*keys).agg(F.count("_v").alias("n"))
     vals = base.where(F.col("_v").isNotNull())
     # ranks needed: floor(h) and floor(h)+1 for each prob; bracket probabilities around them

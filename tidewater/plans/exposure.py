@@ -171,32 +171,39 @@ def classify_cells(grid: DataFrame) -> DataFrame:
                         exposure_class(F.col("elevation_m")).alias("exposure_class"))
 
 
-def curve_knots(curve: DataFrame) -> DataFrame:
-    """One row per approach with its knots sorted by elevation (a fixed small table)."""
-    return curve.distinct().groupBy("approach").agg(F.array_sort(F.collect_list(
-        F.struct("elevation_m", "probability"))).alias("knots"))
-
-
-def interpolate(knots: Column, x: Column) -> Column:
-    """Piecewise-linear value of ``knots`` at ``x``, clamped outside the knots."""
-    lo = F.try_element_at(F.filter(knots, lambda k: k["elevation_m"] <= x), F.lit(-1))
-    hi = F.try_element_at(F.filter(knots, lambda k: k["elevation_m"] >= x), F.lit(1))
-    between = lo["probability"] + (x - lo["elevation_m"]) * (hi["probability"] - lo["probability"]) \
-        / (hi["elevation_m"] - lo["elevation_m"])
-    return (F.when(x.isNull(), None)
-            .when(lo.isNull(), hi["probability"])
-            .when(hi.isNull(), lo["probability"])
-            .when(hi["elevation_m"] == lo["elevation_m"], lo["probability"])
-            .otherwise(between))
+def curve_segments(curve: DataFrame) -> DataFrame:
+    """Each approach's curve as straight segments between adjacent knots: approach, k
+    (1 = lowest knot), e0, p0 and the next knot's e1, p1 (null after the last knot).
+    The curve is a fixed table of a few knots per approach."""
+    w = Window.partitionBy("approach").orderBy("elevation_m")
+    k = curve.dropDuplicates(["approach", "elevation_m"])
+    return k.select("approach", F.row_number().over(w).alias("k"),
+                    F.col("elevation_m").alias("e0"), F.col("probability").alias("p0"),
+                    F.lead("elevation_m").over(w).alias("e1"),
+                    F.lead("probability").over(w).alias("p1"))
+
+
+def with_probability(cells: DataFrame, curve: DataFrame, slr_m: float = 0.0) -> DataFrame:
+    """Cells with an elevation, expanded to one row per approach with ``probability``:
+    the knot's value at a knot, the straight line between adjacent knots, and the end
+    knots' values outside them. A range join against the broadcast segments."""
+    seg = F.broadcast(curve_segments(curve))
+    x = F.col("elevation_m") - F.lit(slr_m)
+    hit = (((F.col("k") == 1) & (x < F.col("e0")))
+           | ((x >= F.col("e0")) & (F.col("e1").isNull() | (x < F.col("e1")))))
+    j = cells.where(F.col("elevation_m").isNotNull()).join(seg, hit)
+    p = (F.when((x < F.col("e0")) | F.col("e1").isNull(), F.col("p0"))
+         .otherwise(F.col("p0") + (x - F.col("e0")) * (F.col("p1") - F.col("p0"))
+                    / (F.col("e1") - F.col("e0"))))
+    return j.withColumn("probability", p).drop("k", "e0", "p0", "e1", "p1")
 
 
 def flood_probability(grid: DataFrame, curve: DataFrame, slr_m: float = 0.0) -> DataFrame:
     """Flood probability (percent) of every land cell with an elevation, per approach."""
     cells = (grid.where((F.col("land_class") != "ocean") & F.col("elevation_m").isNotNull())
                  .dropDuplicates(["cell_id"]))
-    j = cells.crossJoin(F.broadcast(curve_knots(curve)))
-    x = F.col("elevation_m") - F.lit(slr_m)
-    return j.select("cell_id", "geoid", "approach", interpolate(F.col("knots"), x).alias("probability"))
+    return with_probability(cells.select("cell_id", "geoid", "elevation_m"), curve, slr_m) \
+        .select("cell_id", "geoid", "approach", "probability")
 
 
 def _zone_pop(zones: DataFrame) -> DataFrame:
@@ -225,13 +232,11 @@ def expected_exposed(cells: DataFrame, curve: DataFrame, zones: DataFrame,
     """Expected people flooded per zone and approach: population x area-weighted
     probability (cells without an elevation add nothing)."""
     land = cells.groupBy("geoid").agg(F.sum("area_m2").alias("_land"))
-    knots = curve_knots(curve)
-    wet = cells.where(F.col("elevation_m").isNotNull()).crossJoin(F.broadcast(knots)).select(
-        "geoid", "approach",
-        (F.col("area_m2") * interpolate(F.col("knots"), F.col("elevation_m") - F.lit(slr_m)))
-        .alias("_ap"))
-    sums = wet.groupBy("geoid", "approach").agg(F.sum("_ap").alias("_s"))
-    grid = land.crossJoin(F.broadcast(knots.select("approach")))
+    wet = with_probability(cells.select("geoid", "elevation_m", "area_m2"), curve, slr_m)
+    sums = wet.groupBy("geoid", "approach").agg(
+        F.sum(F.col("area_m2") * F.col("probability")).alias("_s"))
+    approaches = curve.select("approach").distinct()
+    grid = land.crossJoin(F.broadcast(approaches))
     j = grid.join(sums, ["geoid", "approach"], "left").join(_zone_pop(zones), "geoid", "left")
     share = safe_div(F.coalesce("_s", F.lit(0.0)), F.col("_land") * 100)
     return j.select("geoid", "approach", (F.col("_pop") * share).alias("expected"))
@@ -296,10 +301,13 @@ def probability_typology(cells: DataFrame, curve: DataFrame, zones: DataFrame,
                          approach: str = "envelope", slr_m: float = 0.0,
                          lecz_m: float = 10.0) -> DataFrame:
     """Area and people per zone in each class by flood probability of the land."""
-    knots = curve_knots(curve).where(F.col("approach") == approach).select("knots")
     x = F.col("elevation_m") - F.lit(slr_m)
-    p = interpolate(F.col("knots"), x)
-    c = cells.crossJoin(F.broadcast(knots)).withColumn("_p", p)
+    known = with_probability(cells.select("geoid", "elevation_m", "area_m2"),
+                             curve.where(F.col("approach") == approach), slr_m)
+    void = cells.where(F.col("elevation_m").isNull()).select(
+        "geoid", "elevation_m", "area_m2", F.lit(None).cast("double").alias("probability"))
+    c = known.select("geoid", "elevation_m", "area_m2", "probability").unionByName(void) \
+        .withColumnRenamed("probability", "_p")
     cls = (F.when(F.col("elevation_m").isNull(), "unexposed")
            .when(F.col("_p") >= 50, "inundated")
            .when((F.col("_p") > 0) & (F.col("_p") < 50), "direct")

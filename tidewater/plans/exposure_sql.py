@@ -79,3 +79,68 @@ SELECT d.* FROM d
 WHERE NOT EXISTS (SELECT 1 FROM bad_id b WHERE b.cell_id = d.cell_id)
   AND NOT EXISTS (SELECT 1 FROM bad_pos p WHERE p.grid_x = d.grid_x AND p.grid_y = d.grid_y)
 """
+
+# flood probability of every land cell with an elevation, per approach (slr_m = 0)
+_PROB = """
+knots AS (SELECT DISTINCT approach, elevation_m AS e, probability AS p FROM flood_curve),
+pc AS (SELECT l.cell_id, l.geoid, l.area_m2, a.approach, l.elevation_m - 0.0 AS x
+       FROM land l CROSS JOIN (SELECT DISTINCT approach FROM knots) a WHERE l.elevation_m IS NOT NULL),
+plo AS (SELECT pc.cell_id, pc.approach, arg_max(k.p, k.e) AS lp, max(k.e) AS le
+        FROM pc JOIN knots k ON k.approach = pc.approach AND k.e <= pc.x GROUP BY ALL),
+phi AS (SELECT pc.cell_id, pc.approach, arg_min(k.p, k.e) AS hp, min(k.e) AS he
+        FROM pc JOIN knots k ON k.approach = pc.approach AND k.e >= pc.x GROUP BY ALL),
+prob AS (SELECT pc.cell_id, pc.geoid, pc.area_m2, pc.approach, pc.x,
+                CASE WHEN plo.le IS NULL THEN phi.hp WHEN phi.he IS NULL THEN plo.lp
+                     WHEN phi.he = plo.le THEN plo.lp
+                     ELSE plo.lp + (pc.x - plo.le) * (phi.hp - plo.lp) / (phi.he - plo.le) END AS probability
+         FROM pc LEFT JOIN plo ON plo.cell_id = pc.cell_id AND plo.approach = pc.approach
+                 LEFT JOIN phi ON phi.cell_id = pc.cell_id AND phi.approach = pc.approach)
+"""
+
+EXPECTED_EXPOSED_POPULATION_SQL = "WITH " + _CLEAN + "," + _LAND + "," + _PROB + """,
+z AS (SELECT geoid, sum(area_m2) AS land_area FROM land GROUP BY geoid),
+s AS (SELECT geoid, approach, sum(area_m2 * probability) AS s FROM prob GROUP BY ALL)
+SELECT z.geoid, a.approach,
+       c.population * (coalesce(s.s, 0) / nullif(z.land_area * 100, 0)) AS expected
+FROM z CROSS JOIN (SELECT DISTINCT approach FROM flood_curve) a
+LEFT JOIN s ON s.geoid = z.geoid AND s.approach = a.approach
+LEFT JOIN czones c ON c.geoid = z.geoid
+"""
+
+PROBABILITY_TYPOLOGY_SQL = "WITH " + _CLEAN + "," + _LAND + "," + _PROB + """,
+cls AS (SELECT l.geoid, l.area_m2,
+               CASE WHEN l.elevation_m IS NULL THEN 'unexposed'
+                    WHEN p.probability >= 50 THEN 'inundated'
+                    WHEN p.probability > 0 AND p.probability < 50 THEN 'direct'
+                    WHEN p.probability = 0 AND l.elevation_m - 0.0 <= 10 THEN 'indirect'
+                    ELSE 'unexposed' END AS class
+        FROM land l LEFT JOIN prob p ON p.cell_id = l.cell_id AND p.approach = 'envelope'),
+z AS (SELECT geoid, sum(area_m2) AS land_area FROM land GROUP BY geoid),
+k(class) AS (VALUES ('inundated'), ('direct'), ('indirect'), ('unexposed')),
+a AS (SELECT geoid, class, sum(area_m2) AS area FROM cls GROUP BY ALL)
+SELECT z.geoid, k.class, CAST(coalesce(a.area, 0) AS BIGINT) AS area_m2,
+       CAST(c.population * coalesce(a.area, 0) AS DOUBLE) / nullif(z.land_area, 0) AS population
+FROM z CROSS JOIN k LEFT JOIN a ON a.geoid = z.geoid AND a.class = k.class
+LEFT JOIN czones c ON c.geoid = z.geoid
+"""
+
+APPROACH_COMPARISON_SQL = "WITH " + _CLEAN + "," + _LAND + """,
+z AS (SELECT geoid, sum(area_m2) AS land_area,
+             coalesce(sum(CASE WHEN elevation_m <= 10 THEN area_m2 END), 0) AS lecz,
+             coalesce(sum(CASE WHEN elevation_m <= 0.75 THEN area_m2 END), 0) AS floodplain,
+             coalesce(sum(CASE WHEN elevation_m <= 0.5 THEN area_m2 END), 0) AS mhhw,
+             coalesce(sum(CASE WHEN elevation_m <= 0.5 THEN area_m2 END), 0) AS inundated,
+             coalesce(sum(CASE WHEN elevation_m > 0.5 AND elevation_m <= 1.25 THEN area_m2 END), 0) AS direct,
+             coalesce(sum(CASE WHEN elevation_m > 1.25 AND elevation_m <= 10 THEN area_m2 END), 0) AS indirect
+      FROM land GROUP BY geoid),
+zp AS (SELECT z.*, c.population FROM z LEFT JOIN czones c ON c.geoid = z.geoid),
+l AS (SELECT geoid, 'lecz' AS approach, population, land_area, lecz AS a FROM zp
+      UNION ALL SELECT geoid, 'floodplain', population, land_area, floodplain FROM zp
+      UNION ALL SELECT geoid, 'mhhw', population, land_area, mhhw FROM zp
+      UNION ALL SELECT geoid, 'inundated', population, land_area, inundated FROM zp
+      UNION ALL SELECT geoid, 'direct', population, land_area, direct FROM zp
+      UNION ALL SELECT geoid, 'indirect', population, land_area, indirect FROM zp)
+SELECT substr(geoid, 1, 5) AS fips, approach,
+       sum(CAST(population * a AS DOUBLE) / nullif(land_area, 0)) AS population
+FROM l GROUP BY ALL
+"""
