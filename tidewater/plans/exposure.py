@@ -42,23 +42,28 @@ def land_cells(grid: DataFrame) -> DataFrame:
                 .dropDuplicates(["cell_id"]))
 
 
-def _scenario_levels(scenarios: DataFrame) -> DataFrame:
-    """One row holding every scenario level, sorted; a fixed handful of entries."""
-    return scenarios.agg(F.array_sort(F.collect_list(F.struct(
-        (F.col("slr_ft") * F.lit(FEET_TO_M)).alias("level_m"), F.col("slr_ft")))).alias("_levels"))
+def scenario_intervals(scenarios: DataFrame) -> DataFrame:
+    """Each scenario's water level and the previous (lower) scenario's level: a cell
+    whose reach lies in (prev_m, level_m] is first flooded at that scenario. The
+    scenario list is a fixed table of a few rows."""
+    w = Window.orderBy("level_m")
+    lv = scenarios.select("slr_ft", (F.col("slr_ft") * F.lit(FEET_TO_M)).alias("level_m"))
+    return lv.select("slr_ft", "level_m", F.lag("level_m").over(w).alias("prev_m"))
 
 
 def dry_area(reach: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Land and dry area per zone and scenario; a cell is wet once reach_m <= level.
 
-    Each cell is first tagged with the first scenario that floods it, the cells are
-    aggregated per zone and first-flooded scenario, and only then expanded to scenarios.
+    Each cell is first tagged with the first scenario that floods it (a range join
+    against the broadcast scenario intervals), the cells are aggregated per zone and
+    first-flooded scenario, and only then expanded to scenarios.
     """
-    cells = reach.where(F.col("geoid").isNotNull())
-    tagged = cells.crossJoin(F.broadcast(_scenario_levels(scenarios))).select(
-        "geoid", "area_m2",
-        F.try_element_at(F.filter("_levels", lambda s: s["level_m"] >= F.col("reach_m")), F.lit(1))
-        ["slr_ft"].alias("first_ft"))
+    cells = reach.where(F.col("geoid").isNotNull()).select("geoid", "area_m2", "reach_m")
+    iv = F.broadcast(scenario_intervals(scenarios).select(
+        F.col("slr_ft").alias("first_ft"), "level_m", "prev_m"))
+    hit = ((F.col("reach_m") <= F.col("level_m"))
+           & (F.col("prev_m").isNull() | (F.col("reach_m") > F.col("prev_m"))))
+    tagged = cells.join(iv, hit, "left").select("geoid", "area_m2", "first_ft")
     per = tagged.groupBy("geoid", "first_ft").agg(F.sum("area_m2").alias("a"))
     zs = per.select("geoid").distinct().crossJoin(F.broadcast(scenarios.select("slr_ft")))
     j = zs.join(per, "geoid")

@@ -9,6 +9,7 @@ overwrite). Other counties' files are never touched.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,6 +94,17 @@ def refresh_exposure(t: Tables, path: str, since: dt.datetime = DEFAULT_CUTOFF,
     loss = hit.select("geoid", "slr_ft", "loss")
     fresh = ex.zone_typology(loss, t.census_zones(), t.scenarios(), tide_ft).select(*EXPOSURE_COLUMNS)
     keep = part.join(zones, "geoid", "left_anti")
-    merged = cut_lineage(keep.unionByName(fresh))
-    write_partitions(merged, path)
+    # the merge reads the table it replaces, so stage it first; folders starting with an
+    # underscore are not part of the table for Spark's readers
+    staging = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    keep.unionByName(fresh).write.mode("overwrite").parquet(staging)
+    write_partitions(read_partitioned(spark, staging, EXPOSURE), path)
+    _remove(spark, staging)
     return read_partitioned(spark, path, EXPOSURE)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a staging folder this job wrote itself."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)

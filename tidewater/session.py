@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``, or None.
 
-    The cluster names this folder; the library never invents one. A missing setting is
-    an error, because lineage cuts must land on storage every executor can read.
+    The cluster names this folder; the library never invents one. When it is set, it
+    is also registered as the context's checkpoint folder.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
-        )
+        return None
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
@@ -27,10 +25,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint in the shared checkpoint folder.
 
-    Used between the rounds of iterative jobs so that a lost executor recomputes from
-    the last checkpoint instead of replaying the whole chain.
+    Used between the levels of iterative jobs and after per-zone tables, so that a lost
+    executor recomputes from the last checkpoint instead of replaying the whole chain.
+    Without a checkpoint folder the plan is returned unchanged: results are the same,
+    only the lineage stays long.
     """
-    checkpoint_dir(df.sparkSession)
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
     return df.checkpoint(eager=True)
 
 
