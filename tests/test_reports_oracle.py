@@ -28,6 +28,7 @@ CASES = [
     ("population_rollup", R.POPULATION_ROLLUP_SQL, ["level", "year", "state_fp", "fips", "geoid"]),
     ("summarize_estimates", R.SUMMARIZE_ESTIMATES_SQL, ["year"]),
     ("validate_estimates", R.VALIDATE_ESTIMATES_SQL, ["fips", "year"]),
+    ("validate_housing", R.VALIDATE_HOUSING_SQL, ["fips", "year"]),
     ("conservation_audit", R.CONSERVATION_AUDIT_SQL, ["fips", "year"]),
     ("project_population", R.PROJECT_POPULATION_SQL, ["geoid", "series", "year"]),
 ]

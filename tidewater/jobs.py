@@ -293,6 +293,12 @@ def validate_estimates(spark: SparkSession, root: str) -> DataFrame:
     return an.validate_estimates(_point(t), t.zone_counts())
 
 
+def validate_housing(spark: SparkSession, root: str) -> DataFrame:
+    """Error of allocated zone housing against housing counted in earlier censuses."""
+    t = Tables(spark, root)
+    return an.validate_estimates(_housing(t), t.zone_counts(), "housing")
+
+
 def conservation_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return an.conservation_audit(_point(t), _housing(t), t.controls())

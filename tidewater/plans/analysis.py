@@ -37,12 +37,16 @@ def project_population(population: DataFrame, projections: DataFrame) -> DataFra
                     safe_div(F.col("_t") * F.col("_q"), F.col("_s")).alias("population"))
 
 
-def validate_estimates(population: DataFrame, zone_counts: DataFrame) -> DataFrame:
-    """Error of the back-cast against zones counted in earlier censuses, per county-year."""
-    obs = (zone_counts.dropDuplicates(["geoid", "year"]).where(F.col("population").isNotNull())
-           .select("geoid", "year", F.col("population").cast("double").alias("observed")))
-    est = population.where(F.col("population").isNotNull()).select(
-        "geoid", "fips", "year", F.col("population").alias("estimate"))
+def validate_estimates(population: DataFrame, zone_counts: DataFrame,
+                       value: str = "population") -> DataFrame:
+    """Error of the back-cast against zones counted in earlier censuses, per county-year.
+
+    ``value`` names the column compared in both tables (``population``, or ``housing``
+    to check allocated housing)."""
+    obs = (zone_counts.dropDuplicates(["geoid", "year"]).where(F.col(value).isNotNull())
+           .select("geoid", "year", F.col(value).cast("double").alias("observed")))
+    est = population.where(F.col(value).isNotNull()).select(
+        "geoid", "fips", "year", F.col(value).alias("estimate"))
     pairs = est.join(obs, ["geoid", "year"])
     err = F.col("estimate") - F.col("observed")
     ape = F.when(F.col("observed") > 0, F.abs(err) / F.col("observed") * 100)

@@ -256,3 +256,13 @@ s AS (SELECT fips, series, year, sum(t) AS s FROM j GROUP BY ALL)
 SELECT j.geoid, j.fips, j.series, j.year, j.t * j.q / nullif(s.s, 0) AS population
 FROM j JOIN s USING (fips, series, year)
 """
+
+VALIDATE_HOUSING_SQL = "WITH " + _POINT + """,
+obs AS (SELECT DISTINCT geoid, year, housing FROM zone_counts WHERE housing IS NOT NULL),
+pairs AS (SELECT h.fips, h.year, h.housing - o.housing AS err,
+                 CASE WHEN o.housing > 0 THEN abs(h.housing - o.housing) / o.housing * 100 END AS ape
+          FROM hous h JOIN obs o ON o.geoid = h.geoid AND o.year = h.year WHERE h.housing IS NOT NULL)
+SELECT fips, year, count(*) AS zones, avg(err) AS mean_error, avg(ape) AS mape,
+       quantile_cont(ape, 0.5) AS median_ape
+FROM pairs GROUP BY fips, year
+"""
