@@ -16,9 +16,9 @@ def filter_states(df: DataFrame, col: str = "state_fp", max_code: int = MAX_STAT
     return df.where(F.col(col).try_cast("int") <= max_code)
 
 
-def fill_missing(df: DataFrame, cols: list[str], value: int = 0) -> DataFrame:
+def fill_missing(df: DataFrame, value: int = 0, cols: list[str] | None = None) -> DataFrame:
     """Read missing counts as ``value`` (the published method treats them as zero)."""
-    return df.na.fill(value, subset=cols)
+    return df.na.fill(value, subset=cols) if cols else df.na.fill(value)
 
 
 def load_county_codes(codes: DataFrame) -> DataFrame:
@@ -62,10 +62,10 @@ def control_conflicts(history: DataFrame) -> DataFrame:
 
 def load_county_controls(history: DataFrame) -> DataFrame:
     """Long controls per county and census year; a missing count reads as 0."""
-    ok = _history_rows(history).where("_rows = 1")
+    counts = [f"{k}{y}" for y in CENSUS_YEARS for k in ("h", "p")]
+    ok = fill_missing(_history_rows(history).where("_rows = 1"), 0, counts)
     pairs = ", ".join(
-        f"struct({y} as year, coalesce(h{y}, 0L) as housing, coalesce(p{y}, 0L) as population)"
-        for y in CENSUS_YEARS)
+        f"struct({y} as year, h{y} as housing, p{y} as population)" for y in CENSUS_YEARS)
     return ok.select("fips", F.expr(f"inline(array({pairs}))"))
 
 

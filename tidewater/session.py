@@ -36,12 +36,25 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def recommended_conf() -> dict[str, str]:
-    """Settings the jobs assume: UTC timestamps, adaptive execution, skew-join splitting."""
+    """Settings the jobs assume.
+
+    UTC timestamps; adaptive execution, which coalesces small shuffle partitions, splits
+    skewed join partitions and broadcasts per-county tables once their measured size
+    allows; input splits and shuffle partitions of about 256 MB, so a task's share of a
+    large scan or shuffle fits comfortably in executor memory; and the RocksDB state
+    store, so streaming state (one entry per extract key) lives on disk, not the heap.
+    Size ``spark.sql.shuffle.partitions`` to the cluster (total shuffle bytes / 256 MB);
+    adaptive execution coalesces from there.
+    """
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
