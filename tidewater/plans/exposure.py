@@ -13,8 +13,8 @@ differences of the cumulative classes.
 
 Cell-level work is ``groupBy`` aggregation with map-side combine (one zone holding a tenth
 of all cells is combined before the shuffle); everything after the zone aggregates is
-small (zones x scenarios). The scenario table is a fixed list of a few rows and is the
-only broadcast side.
+small (zones x scenarios). The scenario list and the flood curves are fixed tables of a
+few rows each and are the only broadcast sides.
 """
 
 from __future__ import annotations
@@ -111,18 +111,20 @@ def zone_typology(loss: DataFrame, zones: DataFrame, scenarios: DataFrame,
         _indirect(pop, F.col("_lp")).alias("indirect"))
 
 
+def _band_columns() -> list[Column]:
+    return [F.col("inundated").alias("inundated_band"),
+            (F.col("direct") - F.col("inundated")).alias("direct_band"),
+            (F.col("indirect") - F.col("direct")).alias("indirect_band")]
+
+
 def exposure_bands(typology: DataFrame) -> DataFrame:
     """Exclusive bands: inundated, direct minus inundated, indirect minus direct."""
-    return typology.select(
-        "geoid", "slr_ft", F.col("inundated").alias("inundated_band"),
-        (F.col("direct") - F.col("inundated")).alias("direct_band"),
-        (F.col("indirect") - F.col("direct")).alias("indirect_band"))
+    return typology.select("geoid", "slr_ft", *_band_columns())
 
 
 def exposure_summary(typology: DataFrame) -> DataFrame:
     """Population per county, scenario and class (cumulative and exclusive band)."""
-    b = exposure_bands(typology)
-    t = typology.join(b, ["geoid", "slr_ft"])
+    t = typology.select("*", *_band_columns())
     g = t.groupBy("fips", "slr_ft").agg(
         F.first("year").alias("year"),
         *[F.sum(c).alias(c) for c in ("inundated", "direct", "indirect",
