@@ -34,8 +34,8 @@ def test_census_stream_latest_wins_across_restarts(spark):
     g1, g2 = "010010001001", "010010001002"
 
     def run():
-        _drain([extracts.start_census_stream(spark, landing, counties, table, f"{base}/q",
-                                             f"{base}/ck", files_per_batch=1)])
+        _drain(extracts.start_census_stream(spark, landing, counties, table, f"{base}/q",
+                                            f"{base}/ck", files_per_batch=1))
 
     # newest first, then an older delivery that must not replace it
     _land(spark, [(g1, "n", "P0010001", 20, t2), (g2, "n", "P0010001", 5, t1)], DECENNIAL_RAW, landing)

@@ -90,7 +90,8 @@ def survey_release_diff(spark: SparkSession, root: str) -> DataFrame:
 def unmatched_zones(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     c = t.census_zones().select("geoid", "fips", F.lit(1).alias("_c"))
-    s = t.vintages().select("geoid", "fips").distinct().select("geoid", F.lit(1).alias("_s"), F.col("fips").alias("_sf"))
+    s = survey.survey_zone_wide(t.survey()).select("geoid", F.lit(1).alias("_s"),
+                                                   F.col("fips").alias("_sf"))
     j = c.join(s, "geoid", "full")
     return j.where(F.col("_c").isNull() | F.col("_s").isNull()).select(
         "geoid", F.coalesce("fips", "_sf").alias("fips"),

@@ -70,7 +70,7 @@ SURVEY_STATE = StructType([
 def _start(spark: SparkSession, landing: str, schema: StructType, counties: DataFrame,
            keys: list[str], values: list[str], valid_extra: Column | None, table: str,
            quarantine: str, checkpoint: str, files_per_batch: int | None,
-           available_now: bool) -> StreamingQuery:
+           available_now: bool) -> list[StreamingQuery]:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -94,22 +94,23 @@ def _start(spark: SparkSession, landing: str, schema: StructType, counties: Data
           .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine"))
     if available_now:
         q, qb = q.trigger(availableNow=True), qb.trigger(availableNow=True)
-    qb.start()
-    return q.start()
+    return [q.start(), qb.start()]
 
 
 def start_census_stream(spark: SparkSession, landing: str, counties: DataFrame, table: str,
                         quarantine: str, checkpoint: str, files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Stream census extracts from ``landing`` into the change log at ``table``."""
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Stream census extracts from ``landing`` into the change log at ``table``; returns
+    the state query and the quarantine query."""
     return _start(spark, landing, schemas.DECENNIAL_RAW, counties, ["geoid", "variable"],
                   ["value"], None, table, quarantine, checkpoint, files_per_batch, available_now)
 
 
 def start_survey_stream(spark: SparkSession, landing: str, counties: DataFrame, table: str,
                         quarantine: str, checkpoint: str, files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Stream survey extracts from ``landing`` into the change log at ``table``."""
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Stream survey extracts from ``landing`` into the change log at ``table``; returns
+    the state query and the quarantine query."""
     valid = F.coalesce(F.col("variable").isin(SURVEY_VARIABLES), F.lit(False))
     return _start(spark, landing, schemas.SURVEY_RAW, counties,
                   ["geoid", "variable", "survey_year"], ["estimate", "moe"], valid, table,
