@@ -95,3 +95,30 @@ def test_summary_rollup_and_year_table(spark, root, typology):
     assert np.allclose(tot.fillna(-1), ref.fillna(-1))
     y = jobs.exposure_year_table(spark, root).toPandas()
     assert set(y.year.dropna()) == set(s.year.dropna())
+
+
+def _rank_ok(values, q, got, n):
+    """``got`` is one of ``values`` whose ascending rank is within 0.01 n of ceil(q n)."""
+    import math
+    v = np.sort(np.asarray(values, dtype=float))
+    target = math.ceil(q * n)
+    lo = np.searchsorted(v, got, side="left") + 1
+    hi = np.searchsorted(v, got, side="right")
+    return lo <= hi and hi >= target - 0.01 * n and lo <= target + 0.01 * n
+
+
+def test_approx_quantile_ranks(spark, root):
+    loss = jobs.land_loss(spark, root).toPandas().dropna(subset=["loss"])
+    loss["fips"] = loss.geoid.str[:5]
+    q = jobs.approx_loss_quantiles(spark, root).toPandas()
+    for r in q.itertuples():
+        vals = loss[(loss.fips == r.fips) & (loss.slr_ft == r.slr_ft)].loss
+        assert r.n == len(vals)
+        assert _rank_ok(vals, 0.5, r.p50, r.n) and _rank_ok(vals, 0.9, r.p90, r.n)
+    z = jobs.census_zones(spark, root).toPandas().dropna(subset=["pphu"])
+    p = jobs.approx_pphu_quantiles(spark, root).toPandas()
+    for r in p.itertuples():
+        vals = z[z.fips == r.fips].pphu
+        assert r.n == len(vals)
+        for qq, got in ((0.25, r.q1), (0.5, r.q2), (0.75, r.q3)):
+            assert _rank_ok(vals, qq, got, r.n)

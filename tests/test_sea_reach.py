@@ -85,3 +85,25 @@ def test_synthetic_grid(spark, tile, fanout, sea):
 def test_odd_tables(spark):
     grid = Tables(spark, data_dir("odd")).grid_cells()
     check(spark, grid, 64, 2)
+
+
+def test_dry_area_matches_brute_force(spark):
+    """Dry area per zone and scenario from the brute-force reach, computed in pandas."""
+    from tidewater import jobs
+    root = data_dir("odd")
+    t = Tables(spark, root)
+    grid = t.grid_cells().toPandas()
+    reach = brute(grid)
+    cells = grid.drop_duplicates("cell_id")
+    cells = cells[(cells.land_class != "ocean") & cells.geoid.notna()].copy()
+    cells["reach"] = cells.cell_id.map(reach)
+    scen = t.scenarios().toPandas().slr_ft.tolist()
+    exp = {}
+    for g, sub in cells.groupby("geoid"):
+        land = int(sub.area_m2.sum())
+        for s in scen:
+            wet = sub[sub.reach.notna() & (sub.reach <= s * 0.3048)].area_m2.sum()
+            exp[(g, s)] = (land, land - int(wet))
+    got = {(r.geoid, r.slr_ft): (r.land_area_m2, r.dry_area_m2)
+           for r in jobs.dry_area(spark, root).collect()}
+    assert got == exp
