@@ -122,3 +122,14 @@ def test_approx_quantile_ranks(spark, root):
         assert r.n == len(vals)
         for qq, got in ((0.25, r.q1), (0.5, r.q2), (0.75, r.q3)):
             assert _rank_ok(vals, qq, got, r.n)
+
+
+def test_projected_exposure_in_2010_is_the_typology(spark, root, typology):
+    p = jobs.projected_exposure(spark, root).toPandas()
+    y10 = p[p.year == 2010].set_index("geoid").sort_index()
+    ref = typology[typology.year == 2010].set_index("geoid").sort_index()
+    ref = ref.reindex(y10.index)
+    for c in ("inundated", "direct", "indirect"):
+        assert np.allclose(y10[c].fillna(-1), ref[c].fillna(-1))
+    assert np.allclose(y10.population.fillna(-1), ref.population.astype(float).fillna(-1))
+    assert set(p.year.dropna()) <= set(typology.year.dropna())
