@@ -1,4 +1,9 @@
-"""Aggregates: county totals joined back to zones, exact quantiles, approximate quantiles."""
+"""Aggregates: county values joined back to zones, summaries, approximate quantiles.
+
+County aggregates are ``groupBy`` results (map-side partial aggregation, so one hot
+county is combined before the shuffle) joined back on the county; a window over the
+county would instead put a whole county in one task.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def attach_group_totals(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
-    """Attach group aggregates to every row of ``df``.
-
-    The aggregate runs as a ``groupBy`` (map-side partial aggregation, so one hot county
-    is combined before the shuffle) and is joined back on ``keys``. Adaptive execution
-    broadcasts the aggregate when it is small and splits skewed partitions otherwise. A
-    window over the county would instead put a whole county in one task.
-    """
-    totals = df.groupBy(*keys).agg(*aggs)
-    return df.join(totals, keys, "left")
-
-
 def attach_controls(totals: DataFrame, controls: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Left join of county aggregates to their controls: a county without controls stays,
     with nulls. Both sides hold one row per county, so adaptive execution broadcasts."""

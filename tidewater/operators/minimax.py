@@ -46,6 +46,8 @@ def compress(n: int, eu: np.ndarray, ev: np.ndarray, ew: np.ndarray,
     size = [1] * n
     rep = [i if terminal[i] else -1 for i in range(n)]
     out: list[tuple[int, int, float]] = []
+    # components holding a terminal; once one is left no later merge can emit an edge
+    holding = int(np.count_nonzero(terminal))
     order = np.argsort(ew, kind="stable")
     us, vs, ws = eu[order].tolist(), ev[order].tolist(), ew[order].tolist()
 
@@ -64,6 +66,9 @@ def compress(n: int, eu: np.ndarray, ev: np.ndarray, ew: np.ndarray,
         ta, tb = rep[ra], rep[rb]
         if ta >= 0 and tb >= 0:
             out.append((ta, tb, w))
+            holding -= 1
+            if holding <= 1:
+                break
         if size[ra] < size[rb]:
             ra, rb = rb, ra
         parent[rb] = ra

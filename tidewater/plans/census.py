@@ -62,9 +62,8 @@ def census_zones(current: DataFrame) -> DataFrame:
         F.max(F.when(F.col("variable") == POPULATION, F.col("value"))).alias("population"),
         F.max(F.when(F.col("variable") == GROUP_QUARTERS, F.col("value"))).alias("group_quarters"),
     )
-    return z.select(
-        "geoid", parent_key("geoid").alias("fips"), "housing", "population", "group_quarters",
-        safe_div(F.col("population") - F.col("group_quarters"), "housing").alias("pphu"))
+    return household_size(z.select("geoid", parent_key("geoid").alias("fips"), "housing",
+                                   "population", "group_quarters"))
 
 
 def household_size(df: DataFrame) -> DataFrame:
