@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from tidewater import jobs
 from tidewater.catalog import Tables

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.functions import collapse_spaces, is_zone_key, safe_div, strict_sum, zero_pad
 from tidewater.operators.reshape import to_long, to_wide

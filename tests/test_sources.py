@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from tidewater.sources import read_county_codes, read_controls, write_estimates
 

@@ -15,7 +15,6 @@ from tidewater.plans import cells as cl
 from tidewater.plans import census, counties, survey
 from tidewater.plans import elevation as elv
 from tidewater.plans import exposure as ex
-from tidewater.schemas import BASE_YEAR
 from tidewater.sources.writers import replace_table
 
 
