@@ -30,14 +30,17 @@ def _publish(df: DataFrame, out: str | None, partition_by: list[str] | None = No
 # counties -----------------------------------------------------------------------------
 
 def load_county_codes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean county list: padded codes, collapsed names, no territories or repeats."""
     return _publish(Tables(spark, root).counties(), out)
 
 
 def load_county_controls(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Counted county totals as long controls per census year; missing counts read as 0."""
     return _publish(Tables(spark, root).controls(), out)
 
 
 def county_history_check(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of the counted county totals: gaps, conflicting rows, unlisted counties, people without housing."""
     t = Tables(spark, root)
     return counties.county_history_check(t.county_history(), t.counties())
 
@@ -45,48 +48,59 @@ def county_history_check(spark: SparkSession, root: str) -> DataFrame:
 # extracts -----------------------------------------------------------------------------
 
 def ingest_decennial_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current census table: newest delivery per zone and variable, disagreeing winners left out."""
     return _publish(Tables(spark, root).decennial(), out)
 
 
 def ingest_survey_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Current survey table: newest delivery per zone, variable and release; sentinels as null."""
     return _publish(Tables(spark, root).survey(), out)
 
 
 def quarantine_decennial_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Landed census rows failing a check, with the first failing reason."""
     t = Tables(spark, root)
     return _publish(census.quarantine_decennial(t.decennial_raw(), t.counties()), out)
 
 
 def quarantine_survey_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Landed survey rows failing a check, with the first failing reason."""
     t = Tables(spark, root)
     return _publish(survey.quarantine_survey(t.survey_raw(), t.counties()), out)
 
 
 def census_zones(spark: SparkSession, root: str) -> DataFrame:
+    """One 2010 census row per zone with housing, population, group quarters and household size."""
     return Tables(spark, root).census_zones()
 
 
 def survey_vintages(spark: SparkSession, root: str) -> DataFrame:
+    """Surveyed stock per zone of the vintage first counted in each census year, with its margin."""
     return Tables(spark, root).vintages()
 
 
 def survey_wide_table(spark: SparkSession, root: str) -> DataFrame:
+    """The survey in its published wide form, a column per year-built bin."""
     return survey.survey_wide_table(Tables(spark, root).survey())
 
 
 def survey_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficient of variation of each zone's surveyed total and its unusable vintages."""
     return survey.survey_reliability(Tables(spark, root).survey())
 
 
 def vintage_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each county's surveyed units by decade built."""
     return survey.vintage_profile(Tables(spark, root).survey())
 
 
 def survey_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Estimate changes between the 2011 and 2012 survey releases."""
     return survey.survey_release_diff(Tables(spark, root).survey())
 
 
 def unmatched_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Zones found in only one of the census and the survey."""
     t = Tables(spark, root)
     c = t.census_zones().select("geoid", "fips", F.lit(1).alias("_c"))
     s = survey.survey_zone_wide(t.survey()).select("geoid", F.lit(1).alias("_s"),
@@ -112,14 +126,17 @@ def _point(t: Tables) -> DataFrame:
 
 
 def cumulative_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Surveyed stock standing at each census year per zone."""
     return bc.cumulative_stock(bc.stock_wide(Tables(spark, root).survey()))
 
 
 def county_stock_totals(spark: SparkSession, root: str) -> DataFrame:
+    """County totals of cumulative surveyed stock; void when any zone is missing a value."""
     return bc.county_stock_totals(bc.county_totals_wide(bc.stock_wide(Tables(spark, root).survey())))
 
 
 def adjustment_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Counted over surveyed housing per county and census year."""
     t = Tables(spark, root)
     stock = bc.stock_wide(t.survey())
     cf = bc.county_frame(bc.county_totals_wide(stock), bc.controls_wide(t.controls()))
@@ -131,23 +148,28 @@ def _housing(t: Tables) -> DataFrame:
 
 
 def allocate_housing(spark: SparkSession, root: str) -> DataFrame:
+    """Zone housing per census year: the counted county total shared by surveyed stock."""
     return _housing(Tables(spark, root))
 
 
 def county_pphu(spark: SparkSession, root: str) -> DataFrame:
+    """Counted persons per housing unit per county and census year."""
     return bc.county_pphu(Tables(spark, root).controls())
 
 
 def pphu_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Zone 2010 household size relative to its county's counted persons per unit."""
     t = Tables(spark, root)
     return bc.pphu_ratio(t.census_zones(), t.controls())
 
 
 def seed_population(spark: SparkSession, root: str) -> DataFrame:
+    """First rake: allocated housing x county persons per unit x zone ratio."""
     return bc.seed_population(_backcast(Tables(spark, root)).seeds)
 
 
 def rake_to_controls(spark: SparkSession, root: str) -> DataFrame:
+    """Second rake: seeds scaled so each county's zones sum to its counted population."""
     return bc.rake_to_controls(_backcast(Tables(spark, root)).raked)
 
 
@@ -167,6 +189,7 @@ def backcast_upper(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def implied_pphu(spark: SparkSession, root: str) -> DataFrame:
+    """Persons per housing unit each zone implies per year after the back-cast."""
     t = Tables(spark, root)
     return bc.implied_pphu(_point(t), _housing(t))
 
@@ -183,6 +206,7 @@ def _reach(t: Tables, tile: int = TILE, fanout: int = FANOUT) -> DataFrame:
 
 
 def sea_link_level(spark: SparkSession, root: str, tile: int = TILE, fanout: int = FANOUT) -> DataFrame:
+    """Lowest water level at which the sea reaches every land cell."""
     return _reach(Tables(spark, root), tile, fanout).select("cell_id", "geoid", "elevation_m", "reach_m")
 
 
@@ -191,10 +215,12 @@ def _dry(t: Tables, tile: int = TILE) -> DataFrame:
 
 
 def dry_area(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """Land and dry area per zone and scenario, counting only land the sea reaches."""
     return _dry(Tables(spark, root), tile)
 
 
 def land_loss(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """Share of each zone's present dry land lost per scenario."""
     return ex.land_loss(_dry(Tables(spark, root), tile))
 
 
@@ -203,47 +229,57 @@ def _typology(t: Tables, tide_ft: int = ex.DEFAULT_TIDE_FT, tile: int = TILE) ->
 
 
 def inundated_population(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """People on land below the future high-water mark per zone and scenario."""
     return _typology(Tables(spark, root), tile=tile).select("geoid", "slr_ft", "population", "inundated")
 
 
 def direct_population(spark: SparkSession, root: str, tide_ft: int = ex.DEFAULT_TIDE_FT,
                       tile: int = TILE) -> DataFrame:
+    """People on land reached at the scenario plus the highest tide."""
     return _typology(Tables(spark, root), tide_ft, tile).select("geoid", "slr_ft", "direct")
 
 
 def indirect_population(spark: SparkSession, root: str, tide_ft: int = ex.DEFAULT_TIDE_FT,
                         tile: int = TILE) -> DataFrame:
+    """Whole zone population once the zone loses land at the scenario plus the tide."""
     return _typology(Tables(spark, root), tide_ft, tile).select("geoid", "slr_ft", "indirect")
 
 
 def zone_exposure_typology(spark: SparkSession, root: str, tide_ft: int = ex.DEFAULT_TIDE_FT,
                            out: str | None = None, tile: int = TILE) -> DataFrame:
+    """The zone exposure table: inundated, direct and indirect people per scenario."""
     return _publish(_typology(Tables(spark, root), tide_ft, tile), out, ["fips"])
 
 
 def exposure_bands(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """Exclusive bands of the cumulative exposure classes."""
     return ex.exposure_bands(_typology(Tables(spark, root), tile=tile))
 
 
 def exposure_summary(spark: SparkSession, root: str, out: str | None = None,
                      tile: int = TILE) -> DataFrame:
+    """Exposed population per county, scenario and class (cumulative and band)."""
     return _publish(ex.exposure_summary(_typology(Tables(spark, root), tile=tile)), out)
 
 
 def stacked_exposure_totals(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """Totals per scenario year and class with stack bounds for the bar chart."""
     return ex.stacked_totals(exposure_summary(spark, root, tile=tile))
 
 
 def binary_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """At-risk area and people per zone under the three single-threshold approaches."""
     t = Tables(spark, root)
     return ex.binary_exposure(ex.land_cells(t.grid_cells()), t.census_zones())
 
 
 def classify_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Typology class of every land cell by its elevation for 0.5 m of rise."""
     return ex.classify_cells(Tables(spark, root).grid_cells())
 
 
 def flood_probability(spark: SparkSession, root: str, slr_m: float = 0.0) -> DataFrame:
+    """Flood probability of every land cell under each approach's curve."""
     t = Tables(spark, root)
     return ex.flood_probability(t.grid_cells(), t.flood_curve(), slr_m)
 
@@ -284,11 +320,13 @@ def backcast_wide_export(spark: SparkSession, root: str, out: str | None = None)
 
 
 def project_population(spark: SparkSession, root: str) -> DataFrame:
+    """Zone population to 2100 along its own trend, controlled to county projections."""
     t = Tables(spark, root)
     return an.project_population(_point(t), t.projections())
 
 
 def validate_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-sample error of the back-cast against zones counted in earlier censuses."""
     t = Tables(spark, root)
     return an.validate_estimates(_point(t), t.zone_counts())
 
@@ -300,42 +338,51 @@ def validate_housing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conservation_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether back-cast housing and population add up to the counted county totals."""
     t = Tables(spark, root)
     return an.conservation_audit(_point(t), _housing(t), t.controls())
 
 
 def county_coverage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Which inputs exist for every county seen anywhere in the inputs."""
     t = Tables(spark, root)
     return an.county_coverage(t.counties(), t.county_history(), t.controls(), t.decennial_raw(),
                               t.survey_raw(), t.census_zones(), t.vintages())
 
 
 def backcast_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Point against upper back-cast per zone and year 1940-2000."""
     return an.sensitivity(backcast_both(spark, root))
 
 
 def zone_growth_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Decade-on-decade population growth per zone."""
     return an.growth_rates(backcast_population(spark, root))
 
 
 def fastest_growing_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The ten zones of each county that grew most from 1940 to 2010."""
     return an.fastest_growing(backcast_population(spark, root))
 
 
 def population_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Back-cast totals per year for all, state, county and zone levels."""
     return an.population_rollup(backcast_population(spark, root))
 
 
 def summarize_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum, quartiles, mean and maximum of zone estimates per census year."""
     return an.summarize_estimates(backcast_population(spark, root))
 
 
 def approx_pphu_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quartiles of zone household size per county."""
     return an.approx_county_quantiles(Tables(spark, root).census_zones(), ["fips"], "pphu",
                                       [0.25, 0.5, 0.75], ["q1", "q2", "q3"])
 
 
 def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per source and county: landings, repeats, re-deliveries and revisions."""
     t = Tables(spark, root)
     return an.delivery_audit(t.survey_raw(), t.decennial_raw())
 
@@ -345,6 +392,7 @@ def delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approach_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """People at risk per county under thresholds and typology classes."""
     t = Tables(spark, root)
     cells = ex.land_cells(t.grid_cells())
     zones = t.census_zones()
@@ -352,74 +400,89 @@ def approach_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expected_exposed_population(spark: SparkSession, root: str, slr_m: float = 0.0) -> DataFrame:
+    """Expected people flooded per zone and approach, cells weighted by probability."""
     t = Tables(spark, root)
     return ex.expected_exposed(ex.land_cells(t.grid_cells()), t.flood_curve(), t.census_zones(), slr_m)
 
 
 def zone_hypsometry(spark: SparkSession, root: str) -> DataFrame:
+    """Land area per zone and 0.25 m elevation band."""
     return ex.zone_hypsometry(ex.land_cells(Tables(spark, root).grid_cells()))
 
 
 def first_loss_level(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """Lowest scenario at which each zone starts losing land."""
     t = Tables(spark, root)
     return ex.first_loss_level(ex.land_loss(_dry(t, tile)), t.scenarios())
 
 
 def dry_density(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """People per square kilometre of remaining dry land."""
     t = Tables(spark, root)
     return ex.dry_density(_dry(t, tile), t.census_zones())
 
 
 def tide_sensitivity(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """County direct and indirect exposure for tides of 0 to 3 ft."""
     t = Tables(spark, root)
     return ex.tide_sensitivity(ex.land_loss(_dry(t, tile)), t.census_zones())
 
 
 def county_exposure_rank(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """Ten counties with the largest share of people directly exposed, per scenario."""
     t = Tables(spark, root)
     return ex.county_exposure_rank(ex.exposure_summary(_typology(t, tile=tile)), t.census_zones())
 
 
 def probability_typology(spark: SparkSession, root: str, approach: str = "envelope",
                          slr_m: float = 0.0) -> DataFrame:
+    """People per zone in classes by the flood probability of their land."""
     t = Tables(spark, root)
     return ex.probability_typology(ex.land_cells(t.grid_cells()), t.flood_curve(),
                                    t.census_zones(), approach, slr_m)
 
 
 def cell_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone repeats, voids, edge cells and elevation range of the cell input."""
     return cl.cell_quality_audit(Tables(spark, root).grid_cells())
 
 
 def ingest_grid_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cell table without conflicting cells or shared positions."""
     return _publish(cl.ingest_grid_cells(Tables(spark, root).grid_cells()), out)
 
 
 def quarantine_grid_cells(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cells left out of the cell table, with the reason."""
     return _publish(cl.quarantine_grid_cells(Tables(spark, root).grid_cells()), out)
 
 
 def approx_loss_quantiles(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """Approximate median and 90th percentile of zone land loss per county and scenario."""
     loss = ex.land_loss(_dry(Tables(spark, root), tile)).withColumn(
         "fips", F.substring("geoid", 1, 5))
     return an.approx_county_quantiles(loss, ["fips", "slr_ft"], "loss", [0.5, 0.9], ["p50", "p90"])
 
 
 def historic_exposure(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """People living in each census year on land each scenario will take."""
     t = Tables(spark, root)
     return ex.historic_exposure(_point(t), ex.land_loss(_dry(t, tile)))
 
 
 def exposure_rollup(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """County exposure totalled per state and for the whole country."""
     return ex.exposure_rollup(exposure_summary(spark, root, tile=tile))
 
 
 def exposure_year_table(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """The case-study table: one row per county and scenario year, a column per class."""
     return ex.exposure_year_table(exposure_summary(spark, root, tile=tile))
 
 
 def projected_exposure(spark: SparkSession, root: str, series: str = "mid",
                        tide_ft: int = ex.DEFAULT_TIDE_FT, tile: int = TILE) -> DataFrame:
+    """Exposure in each scenario's year with projected population."""
     t = Tables(spark, root)
     loss = ex.land_loss(_dry(t, tile))
     zones = loss.select("geoid").distinct()
