@@ -12,10 +12,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, language, pieces, sharding
+from tidewater.llm import (
+    decontamination, language, near_duplicates, neighbours, pieces, secret_scan, sharding, toxicity, url_rules,
+)
+from tidewater.llm.url_rules import GivenRule
 
 N_SHARDS = 8
 PIECE_MODEL = "piece_bpe_32k.model"
+#: Hosts and paths whose verdict is settled.
+URL_RULES = (
+    GivenRule("org", "/", "allow"),
+    GivenRule("example.org", "/es/", "block"),
+    GivenRule("example.org", "/en/1", "block"),
+    GivenRule("com", "/fr/", "allow"),
+    GivenRule("com", "/de/", "block"),
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +66,38 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     remainder = language.fold(F.col("doc_id"))
     found = language.predict_language(docs, docs.where(remainder != 2))
     return found.select("doc_id", F.coalesce(remainder == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of near-duplicate documents, and the one that stays of each."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets per document: counts and positions of the base kinds, and all positions."""
+    found = secret_scan.find_secrets(table(spark, root, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base = F.filter("spans", lambda s: s["kind"].isin(*(rule.kind for rule in secret_scan.BASE_RULES)))
+    return found.select("doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+                        count("hex").alias("n_hex"), F.sha2(written(base), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"))
+
+
+def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected severity of every document. Labelled texts are graded 0 if they aren't toxic,
+    1 if they are toxic but otherwise good, and 2 if they are toxic and poor."""
+    graded = table(spark, root, "labels").select("doc_id", (F.col("toxic") * (2 - F.coalesce("quality", F.lit(0)))).alias("grade"))
+    found = toxicity.toxic_severity(table(spark, root, "documents"), graded)
+    return found.select("doc_id", "severity", "chance", (F.col("chance") >= 0.5).alias("toxic"))
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL may be crawled."""
+    return url_rules.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
