@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import decontamination, language, near_duplicates, pieces, secret_scan
 from tidewater.llm.queries import PIECE_MODEL, table
+from tidewater.session import shared_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Results between stages go to a new folder in the one
     that ``spark.checkpoint.dir`` names, and stay there."""
-    folder = f"{spark.conf.get('spark.checkpoint.dir')}/pipeline-{uuid.uuid4()}"
+    folder = f"{shared_folder(spark)}/pipeline-{uuid.uuid4()}"
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import saved
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node, root`` for every node of ``links``; the root is a component's smallest node.
@@ -16,7 +18,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     checkpointed, so a lost executor costs one round at most. No link gives no rows.
     """
     a, b = F.col(left), F.col(right)
-    edges = links.where(a != b).select(F.greatest(a, b).alias("big"), F.least(a, b).alias("small")).distinct().checkpoint()
+    edges = saved(links.where(a != b).select(F.greatest(a, b).alias("big"), F.least(a, b).alias("small")).distinct())
     before = None
     while (now := _mark(edges)) != before:
         before = now
@@ -26,8 +28,8 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
                  .select(F.col("to").alias("big"), F.col("least").alias("small")).distinct())
         least = edges.groupBy("big").agg(F.min("small").alias("least"))
         hung = edges.join(least, "big")
-        edges = (hung.where("small > least").select(F.col("small").alias("big"), F.col("least").alias("small"))
-                 .union(least.select("big", "least")).distinct().checkpoint())
+        edges = saved(hung.where("small > least").select(F.col("small").alias("big"), F.col("least").alias("small"))
+                      .union(least.select("big", "least")).distinct())
     stars = edges.select(F.col("big").alias("node"), F.col("small").alias("root"))
     return stars.union(stars.select(F.col("root").alias("node"), "root").distinct())
 

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import saved
+
 LIKENESS = 0.5
 NOTICE = r"(?i)licen[sc]e|copyright|rights reserved"
 #: File names that speak for their whole directory.
@@ -77,12 +79,12 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, *, id_co
     rows = files.select(
         F.col(id_col).alias("doc_id"), F.col(path_col).alias("path"),
         F.when(text.rlike(NOTICE), F.array_distinct(F.filter(F.split(text, "[\r\n]+"), lambda line: line.rlike(NOTICE)))).alias("notices"))
-    rows = rows.withColumn("file", F.xxhash64("doc_id", "path", "notices")).checkpoint()
+    rows = saved(rows.withColumn("file", F.xxhash64("doc_id", "path", "notices")))
     lines = rows.select("file", F.explode("notices").alias("text")).distinct()
-    known = match_notices(lines.select("text").distinct().checkpoint(), templates, likeness)
+    known = match_notices(saved(lines.select("text").distinct()), templates, likeness)
     own = (lines.join(known, "text").groupBy("file")
            .agg(F.min(F.struct((-F.col("likeness")).alias("unlike"), "licence")).alias("own")))
-    rows = rows.drop("notices").join(own, "file", "left").checkpoint()
+    rows = saved(rows.drop("notices").join(own, "file", "left"))
     parent = lambda path: F.regexp_extract(path, "^(.*)/[^/]*$", 1)
     speaking = (rows.where(F.col("own").isNotNull() & F.col("path").rlike(LICENCE_FILE))
                 .groupBy(parent(F.col("path")).alias("directory")).agg(F.min("own").alias("inherited")))

@@ -20,6 +20,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.storage import saved
+
 SUPPORT = 0.005
 CONFIDENCE = 0.8
 DEFAULT = "allow"
@@ -99,7 +101,7 @@ def judge_urls(pages: DataFrame, rules: tuple[GivenRule, ...], *, id_col: str =
             .withColumns({"host": host_of(url), "path": path_of(url)})
             .withColumns({"given": given_rule(host, path, rules), "tokens": tokens_of(url, host, path)}))
     judged = rows.where("given is not null").select("tokens", F.col("given.verdict").alias("verdict"))
-    mined = mined_verdicts(rows.where("given is null").select("tokens").distinct(), mine_rules(judged).checkpoint())
+    mined = mined_verdicts(rows.where("given is null").select("tokens").distinct(), saved(mine_rules(judged)))
     return (rows.join(mined, "tokens", "left")
             .select("page_id", "host", "path", F.col("given.rule").alias("rule"),
                     F.coalesce("given.verdict", "mined", F.lit(DEFAULT)).alias("verdict"), "mined"))
