@@ -40,3 +40,17 @@ def test_top_k_matches_window(spark):
     exp = sorted((r.fips, r.rank, r.geoid) for r in
                  df.withColumn("rank", F.row_number().over(w)).where("rank <= 10").collect())
     assert got == exp
+
+
+def test_exact_quantiles_take_one_path_for_every_size(spark):
+    """Groups of one value up to 200,000, with the default accuracy."""
+    sizes = {"a": 1, "b": 2, "c": 5, "d": 500, "e": 200_000}
+    rows = None
+    for name, n in sizes.items():
+        part = spark.range(n).selectExpr(f"'{name}' as g", "cast(pmod(id * 7919, 100003) as double) as v")
+        rows = part if rows is None else rows.union(part)
+    from tidewater.operators.ranking import exact_quantiles
+    got = {r["g"]: r for r in exact_quantiles(rows, ["g"], "v", [0.25, 0.5, 0.9], ["a", "b", "c"]).collect()}
+    for name, n in sizes.items():
+        expected = np.quantile((np.arange(n) * 7919) % 100003, [0.25, 0.5, 0.9])
+        assert np.allclose([got[name]["a"], got[name]["b"], got[name]["c"]], expected), name

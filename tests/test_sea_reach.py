@@ -8,6 +8,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.catalog import Tables
 from tidewater.plans.elevation import sea_reach
@@ -82,6 +83,12 @@ def test_synthetic_grid(spark, tile, fanout, sea):
     check(spark, synthetic(spark, sea=sea), tile, fanout)
 
 
+@pytest.mark.parametrize("east,north", [(-17, -9), (-500, 40)])
+def test_coordinates_of_any_sign(spark, east, north):
+    grid = synthetic(spark).withColumns({"grid_x": F.col("grid_x") + east, "grid_y": F.col("grid_y") + north})
+    check(spark, grid, 4, 2)
+
+
 def test_odd_tables(spark):
     grid = Tables(spark, data_dir("odd")).grid_cells()
     check(spark, grid, 64, 2)

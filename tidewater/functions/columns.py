@@ -35,7 +35,7 @@ def collapse_spaces(c: ColumnOrName) -> Column:
 
 def is_zone_key(c: ColumnOrName) -> Column:
     """True when the value is exactly twelve ASCII digits (state, county, tract, group)."""
-    return F.coalesce(_c(c).rlike(r"^[0-9]{12}$"), F.lit(False))
+    return F.coalesce(_c(c).rlike(r"^[0-9]{12}\z"), F.lit(False))
 
 
 def parent_key(c: ColumnOrName, width: int = 5) -> Column:

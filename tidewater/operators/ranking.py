@@ -33,9 +33,10 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     1. A mergeable sketch (``percentile_approx``) brackets each needed order statistic
        within n/accuracy ranks.
     2. Values are counted per distinct value, so repeated values cost one row.
-    3. Per group only the distinct values inside the brackets are gathered (a bounded
-       set) together with the count below the bracket, and the order statistics are read
-       off exactly.
+    3. Each bracket reaches on to the next distinct value on either side, as the ranks
+       needed may lie one beside the sketch's. Only the values inside are gathered, with the
+       count below them, and the order statistics are read off exactly. Groups of every size
+       take this path; a statistic outside its bracket is an error.
     Returns keys, ``n`` and one column per name; all null (n = 0) for empty groups.
     """
     from tidewater.session import cut_lineage
@@ -50,27 +51,29 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     hi_p = [min(1.0, q + eps) for q in probs]
     sk = vals.groupBy(*keys).agg(
         F.percentile_approx("_v", lo_p + hi_p, accuracy).alias("_sk"),
-        F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.count("_v").alias("_n"))
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
     m = len(probs)
-    # groups of at most ``accuracy`` values are gathered whole (a bounded set); larger
-    # groups use brackets of +-2n/accuracy ranks, which cover the two ranks needed
-    small = F.col("_n") <= accuracy
     brackets = sk.select(*keys, *[
         F.struct(F.lit(i).alias("i"),
-                 F.when(small | (F.lit(lo_p[i]) <= 0), F.col("_min")).otherwise(F.col("_sk")[i]).alias("lo"),
-                 F.when(small | (F.lit(hi_p[i]) >= 1), F.col("_max")).otherwise(F.col("_sk")[m + i]).alias("hi"))
+                 F.when(F.lit(lo_p[i]) <= 0, F.col("_min")).otherwise(F.col("_sk")[i]).alias("lo"),
+                 F.when(F.lit(hi_p[i]) >= 1, F.col("_max")).otherwise(F.col("_sk")[m + i]).alias("hi"))
         .alias(f"_b{i}") for i in range(m)])
     brackets = brackets.select(*keys, F.explode(F.array(*[f"_b{i}" for i in range(m)])).alias("b"))
     brackets = brackets.select(*keys, "b.i", "b.lo", "b.hi")
     dv = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     j = dv.join(brackets, keys)
     below = j.groupBy(*keys, "i").agg(
-        F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below"))
-    cand = j.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+        F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("_under"),
+        F.max(F.when(F.col("_v") < F.col("lo"), F.struct("_v", "_c"))).alias("_prev"),
+        F.min(F.when(F.col("_v") > F.col("hi"), F.col("_v"))).alias("_next"))
+    below = below.select(*keys, "i", F.col("_prev._v").alias("_from"), F.col("_next").alias("_to"),
+                         (F.col("_under") - F.coalesce("_prev._c", F.lit(0))).alias("below"))
+    cand = (j.join(below, keys + ["i"])
+            .where((F.col("_v") >= F.coalesce("_from", "lo")) & (F.col("_v") <= F.coalesce("_to", "hi"))))
     # running count over the bounded candidate set of one group and bracket
     w = (Window.partitionBy(*keys, "i").orderBy("_v")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cand = cand.withColumn("_run", F.sum("_c").over(w)).join(below, keys + ["i"]).join(counts, keys)
+    cand = cand.withColumn("_run", F.sum("_c").over(w)).join(counts, keys)
     q = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("i") + 1)
     h = (F.col("n") - 1) * q + 1
     fl = F.floor(h)
@@ -79,6 +82,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         F.min(F.when(upto >= fl, F.col("_v"))).alias("_x0"),
         F.min(F.when(upto >= F.least(fl + 1, F.col("n")), F.col("_v"))).alias("_x1"),
         F.first(h - fl).alias("_frac"))
+    missing = F.raise_error(F.lit("an order statistic lies outside its bracket")).cast("double")
+    per = per.withColumns({"_x0": F.coalesce("_x0", missing), "_x1": F.coalesce("_x1", missing)})
     value_at = F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))
     wide = per.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, value_at)).alias(nm)
                                    for i, nm in enumerate(names)])

@@ -24,7 +24,6 @@ cannot make a large task.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,11 +117,14 @@ def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
     ext = cells.agg(F.min("grid_x"), F.max("grid_x"), F.min("grid_y"), F.max("grid_y")).first()
     if ext is None or ext[0] is None:
         return cells.sparkSession.createDataFrame([], REACH_SCHEMA)
-    x0, x1, y0, y1 = (int(v) for v in ext)
+    # tiles are counted from the grid's own corner, so that coarser tiles end up as one
+    # whatever the signs of its coordinates
+    left, right, low, high = (int(v) for v in ext)
+    cells = cells.withColumns({"grid_x": F.col("grid_x") - left, "grid_y": F.col("grid_y") - low})
+    x1, y1 = right - left, high - low
 
     def fits(side: int) -> bool:
-        return math.floor(x0 / side) == math.floor(x1 / side) and \
-            math.floor(y0 / side) == math.floor(y1 / side)
+        return x1 < side and y1 < side
 
     tiles = tiled_cells(cells, tile)
     if fits(tile):
@@ -156,7 +158,3 @@ def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
     data = tiles if seeds is None else tiles.unionByName(seeds)
     return data.groupBy("tx", "ty").applyInPandas(minimax.tile_solve, REACH_SCHEMA)
 
-
-def distinct_cells(grid: DataFrame) -> DataFrame:
-    """Distinct cells; rows equal in cell_id are copies, so one shuffle on cell_id suffices."""
-    return grid.dropDuplicates(["cell_id"])

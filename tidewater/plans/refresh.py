@@ -22,7 +22,7 @@ from tidewater.plans import exposure as ex
 from tidewater.schemas import ESTIMATES
 from tidewater.session import cut_lineage
 
-DEFAULT_CUTOFF = dt.datetime(2013, 2, 15, 0, 0, 0)
+DEFAULT_CUTOFF = dt.datetime(2013, 2, 15, tzinfo=dt.timezone.utc)
 
 
 def write_partitions(df: DataFrame, path: str) -> None:
@@ -68,6 +68,12 @@ def refresh_backcast(t: Tables, path: str, since: dt.datetime = DEFAULT_CUTOFF)
     counties = cut_lineage(affected_counties(t, since))
     fresh = cut_lineage(backcast_counties(t, counties))
     write_partitions(fresh, path)
+    stored = read_partitioned(t.spark, path, ESTIMATES)
+    # at most one row per county: those whose zones all vanished keep no estimates
+    gone = (stored.select("fips").distinct().join(counties, "fips", "left_semi")
+            .join(fresh.select("fips").distinct(), "fips", "left_anti").collect())
+    for row in gone:
+        fresh.drop("fips").limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/fips={row['fips']}")
     return read_partitioned(t.spark, path, ESTIMATES)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -35,6 +37,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The shared checkpoint folder. Only a session on this machine alone gets a new temporary
+    one where none is set; on a cluster that would scatter a table over the executors' disks."""
+    path = checkpoint_dir(spark)
+    if path is None:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
+        spark.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="run-"))
+        path = checkpoint_dir(spark)
+    return path
+
+
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs assume.
 
@@ -53,6 +67,7 @@ def recommended_conf() -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
         "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.streaming.stateStore.providerClass":

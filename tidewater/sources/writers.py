@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> None:
-    """Write ``df`` to ``path``, replacing what is there (whole table or touched partitions)."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Write ``df`` to ``path``, replacing the whole table that is there, also where the session
+    overwrites partitions only."""
+    writer = df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
