@@ -15,11 +15,11 @@ Documents that share a table entry are candidates. They are not paired up with e
 3. What can be linked besides is found by what sets a member apart from its centre. If x isn't
    linked to centre c, and x and y are linked, then x and y share more than
    (|y - c| + |c - y| + t (|c| - |y|)) / 2 of these differences, with t = (1 - s) / (1 + s).
-   So y is listed under just enough of its differences that x must meet one of them, those
-   that c lacks first, as they are rare. Only members that meet there are compared.
+   So it is enough to list y under some of its differences, and the rarest are taken. The
+   further x is from c, the more they must share, and the fewer of y's places count for x.
+   Only members of different components that meet there are compared.
 
-Links that are left out join members that are both linked to the centre already, so groups
-come out whole, and the work within a group of copies stays near its size.
+Groups come out whole that way, and the work within a group of copies stays near its size.
 
 Words are runs of non-blank characters, with A-Z lowered. A shorter text counts as one
 shingle. Defined results for odd input: a null or empty text has no shingles and is linked
@@ -33,10 +33,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.graph import connected_components
+from tidewater.llm.storage import saved
 from tidewater.llm.words import NON_BLANK, mix, slices, words_of
 
 SHINGLE = 5
@@ -100,17 +101,14 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _compare(percent: int):
-    """For pairs of texts: whether they are linked, and by which differences the first one
-    is listed and looked up beside others with the same centre."""
+    """For pairs of texts: whether they are linked, the first one's size, what sets it apart from
+    the second, and under how many of these differences it must be listed at most."""
     slack = (100 - percent) / (100 + percent)
 
-    def differences(own: np.ndarray, centre: np.ndarray, common: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.setdiff1d(own, common, True), ~np.setdiff1d(centre, common, True)])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, centres, others = (batch.column(k) for k in ("text", "centre_text", "others"))
-            linked, listed, sought = [], [], []
+            linked, sizes, apart, listed = [], [], [], []
             for first, held in slices(texts, SLICE_BYTES):
                 hashes, bounds = shingle_sets(held)
                 keys = centres.slice(first, len(held)).dictionary_encode()
@@ -119,20 +117,17 @@ def _compare(percent: int):
                     own = hashes[bounds[i]:bounds[i + 1]]
                     centre = c_hashes[c_bounds[c]:c_bounds[c + 1]]
                     common = np.intersect1d(own, centre, assume_unique=True)
-                    link = 100 * len(common) >= percent * (len(own) + len(centre) - len(common))
-                    linked.append(link)
-                    if others[first + i].as_py():
-                        apart = differences(own, centre, common)
-                        shared = int((len(apart) + slack * (len(centre) - len(own))) / 2 - 1e-9) + 1
-                        listed.append(apart[:max(0, len(apart) - max(shared, 1) + 1)].view(np.int64))
-                        sought.append(None if link else apart.view(np.int64))
-                    else:
-                        listed.append(None)
-                        sought.append(None)
+                    union = len(own) + len(centre) - len(common)
+                    linked.append(100 * len(common) >= percent * union)
+                    sizes.append(len(own))
+                    shared = int((union - len(common) + slack * (len(centre) - len(own))) / 2 - 1e-9) + 1
+                    listed.append(union - len(common) - max(shared, 1) + 1)
+                    apart.append(np.concatenate([np.setdiff1d(own, common, True), ~np.setdiff1d(centre, common, True)])
+                                 .view(np.int64) if others[first + i].as_py() else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("member"), batch.column("centre"), pa.array(linked, pa.bool_()),
-                 pa.array(listed, pa.list_(pa.int64())), pa.array(sought, pa.list_(pa.int64()))],
-                names=["member", "centre", "linked", "listed", "sought"])
+                [batch.column("member"), batch.column("centre"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
+                 pa.array(apart, pa.list_(pa.int64())), pa.array(listed, pa.int32())],
+                names=["member", "centre", "linked", "size", "apart", "listed"])
     return compare
 
 
@@ -142,7 +137,38 @@ def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return (pairs.join(of("member", "text"), "member").join(of("centre", "centre_text"), "centre")
             .select("member", "centre", "others", "text", "centre_text")
             .mapInArrow(_compare(percent),
-                        "member binary, centre binary, linked boolean, listed array<bigint>, sought array<bigint>"))
+                        "member binary, centre binary, linked boolean, size int, apart array<bigint>, listed int"))
+
+
+def _met_beside_centres(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members in different components that may be linked, by their differences from
+    a common centre."""
+    rooted = (compared.where("apart is not null").withColumn("node", F.xxhash64("member")).join(roots, "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    sought = (rooted.where("not linked")
+              .select("centre", "member", "root", "size", F.size("apart").alias("n_apart"), F.explode("apart").alias("difference")))
+    asked = (sought.groupBy("centre", "difference")
+             .agg(F.count(F.lit(1)).alias("seekers"), F.min("root").alias("low"), F.max("root").alias("high")))
+    ranked = Window.partitionBy("centre", "member").orderBy("seekers", "difference")
+    sought = (sought.join(asked.select("centre", "difference", "seekers"), ["centre", "difference"])
+              .withColumn("rank", F.row_number().over(ranked)).drop("seekers"))
+    # A difference that no other component asks for costs nothing, so it is listed first.
+    own = Window.partitionBy("centre", "other")
+    listed = (rooted.where("listed > 0").select("centre", F.col("member").alias("other"), F.col("root").alias("other_root"),
+                                                F.col("size").alias("other_size"), F.size("apart").alias("other_apart"),
+                                                (F.col("listed") - F.size("apart")).alias("spare"), F.explode("apart").alias("difference"))
+              .join(asked, ["centre", "difference"]).where("low <> other_root or high <> other_root")
+              .withColumns({"place": F.row_number().over(own.orderBy("seekers", "difference")),
+                            "asked": F.count(F.lit(1)).over(own)})
+              .where("place <= spare + asked").drop("seekers", "low", "high", "spare"))
+    # Both order their differences alike. What a pair has in common begins with its rarest common
+    # difference, so on either side no more than the rest can be in common.
+    slack = (100 - percent) / (100 + percent)
+    enough = 2 * F.least(F.col("asked") - F.col("place") + 1, F.col("n_apart") - F.col("rank") + 1) >= (
+        F.col("n_apart") + F.col("other_apart") - slack * (F.col("size") + F.col("other_size")) - 1e-6)
+    return (sought.join(listed, ["centre", "difference"]).where((F.col("root") != F.col("other_root")) & enough)
+            .select(F.greatest("member", "other").alias("member"), F.least("member", "other").alias("centre")).distinct()
+            .withColumn("others", F.lit(False)))
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -155,8 +181,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"),
                        F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    prints = rows.mapInArrow(_fingerprints, f"doc_id {kind}, row_key bigint, n_shingles bigint, set_id binary, "
-                                            "first array<bigint>, second array<bigint>").checkpoint()
+    prints = saved(rows.mapInArrow(_fingerprints, f"doc_id {kind}, row_key bigint, n_shingles bigint, set_id binary, "
+                                            "first array<bigint>, second array<bigint>"))
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
 
@@ -164,26 +190,21 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
                .select("set_id", F.explode(F.expr(
                    "flatten(transform(first, (u, i) -> transform(second, (v, j) -> xxhash64(i, j, u, v))))")).alias("entry")))
     shared = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    entries = entries.join(shared, "entry").checkpoint()
+    entries = saved(entries.join(shared, "entry"))
     met = entries.groupBy("set_id").agg(F.sum("members").alias("met"))
     centres = (entries.join(met, "set_id").groupBy("entry")
                .agg(F.max(F.struct("met", "set_id"))["set_id"].alias("centre")))
     pairs = (entries.join(centres, "entry").where("set_id <> centre")
              .select(F.col("set_id").alias("member"), "centre").distinct())
     groups = pairs.groupBy("centre").agg((F.count(F.lit(1)) > 1).alias("others"))
-    pairs = pairs.join(groups, "centre").checkpoint()
+    pairs = saved(pairs.join(groups, "centre"))
 
     wanted = pairs.select(F.col("member").alias("set_id")).union(pairs.select("centre")).distinct()
-    texts = rows.join(sets.join(wanted, "set_id").select("set_id", "row_key"), "row_key").select("set_id", "text").checkpoint()
-    compared = _compared(pairs, texts, percent).checkpoint()
-    listed = compared.select("centre", F.col("member").alias("other"), F.explode("listed").alias("difference"))
-    sought = compared.select("centre", "member", F.explode("sought").alias("difference"))
-    more = (sought.join(listed, ["centre", "difference"]).where("member <> other")
-            .select(F.greatest("member", "other").alias("member"), F.least("member", "other").alias("centre")).distinct()
-            .withColumn("others", F.lit(False)))
-    links = (compared.where("linked").select("member", "centre")
-             .union(_compared(more, texts, percent).where("linked").select("member", "centre")))
-    links = links.select(F.xxhash64("member").alias("left"), F.xxhash64("centre").alias("right"))
+    texts = saved(rows.join(sets.join(wanted, "set_id").select("set_id", "row_key"), "row_key").select("set_id", "text"))
+    compared = saved(_compared(pairs, texts, percent))
+    stars = compared.where("linked").select(F.xxhash64("member").alias("left"), F.xxhash64("centre").alias("right"))
+    more = _compared(_met_beside_centres(compared, connected_components(stars, "left", "right"), percent), texts, percent)
+    links = stars.union(more.where("linked").select(F.xxhash64("member"), F.xxhash64("centre")))
 
     roots = connected_components(links, "left", "right")
     named = sets.withColumn("node", F.xxhash64("set_id")).join(roots, "node", "left")
