@@ -86,9 +86,10 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
-    """Expected severity of every document. Labelled texts are graded 0 if they aren't toxic,
-    1 if they are toxic but otherwise good, and 2 if they are toxic and poor."""
-    graded = table(spark, root, "labels").select("doc_id", (F.col("toxic") * (2 - F.coalesce("quality", F.lit(0)))).alias("grade"))
+    """Expected severity of every document. Labelled texts are graded 0 if they are good, 1 if
+    they are poor, and 2 if they are toxic."""
+    grade = F.when(F.col("toxic") == 1, 2).when(F.col("toxic") == 0, 1 - F.coalesce("quality", F.lit(1)))
+    graded = table(spark, root, "labels").select("doc_id", grade.alias("grade"))
     found = toxicity.toxic_severity(table(spark, root, "documents"), graded)
     return found.select("doc_id", "severity", "chance", (F.col("chance") >= 0.5).alias("toxic"))
 

@@ -4,8 +4,9 @@ Grades are ordered from 0 (clean) upwards. One weight per word gives a text's sc
 chance of a grade above k is the logistic function of the score less threshold k. All
 thresholds share the weights. The expected severity is the sum of these chances.
 
-Features are the distinct words of a text. Weights carry an absolute penalty, so that all but
-a few are exactly zero, and long texts gather no noise. The model is fitted on a bounded
+Features are the distinct words of a text. Only words whose link with the grades is far beyond
+chance get a weight (a score test against the model without words), so that long texts gather no
+noise. The model is fitted on a bounded
 sample: ``SAMPLE_ROWS`` graded texts with the smallest hashes. Every text is scored whole.
 
 Defined results for odd input: a null or empty text has the severity that the thresholds alone
@@ -29,8 +30,11 @@ from tidewater.llm.words import ALPHANUMERIC, slices, words_of
 SAMPLE_ROWS = 10_000
 #: Graded texts that a word must occur in to get a weight.
 LEAST_TEXTS = 5
-PENALTY = 1e-3
-ROUNDS = 250
+#: Standard errors by which a word's score must differ from zero.
+SURE = 5.0
+#: Keeps the weight of a word finite that only occurs in the highest grade.
+PENALTY = 1e-5
+ROUNDS = 1000
 SLICE_BYTES = 1 << 20
 
 
@@ -49,22 +53,13 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
-    """Maximise the penalised likelihood of ``grades`` given each text's distinct words, by
-    proximal gradient steps that are scaled for each weight."""
-    n_thresholds = int(grades.max(initial=0))
-    if not len(grades) or n_thresholds == 0 or grades.min() == n_thresholds:
-        return OrdinalModel(np.zeros(0, np.uint64), np.zeros(0), np.full(max(n_thresholds, 1), 35.0))
-    words, column, held = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    common = held >= LEAST_TEXTS
-    used = common[column]
-    row, column, words = row[used], (np.cumsum(common) - 1)[column[used]], words[common]
-
+def _climb(row: np.ndarray, column: np.ndarray, n_words: int, grades: np.ndarray, n_thresholds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and thresholds by proximal gradient steps that are scaled for each weight.
+    Text ``row[i]`` holds word ``column[i]``."""
     reached = np.array([(grades > k).mean() for k in range(n_thresholds)]).clip(1e-4, 1 - 1e-4)
     thresholds = np.log(1 / reached - 1)
-    weights = np.zeros(len(words))
-    squares, edge_squares = np.full(len(words), 1e-10), np.full(n_thresholds, 1e-10)
+    weights = np.zeros(n_words)
+    squares, edge_squares = np.full(n_words, 1e-10), np.full(n_thresholds, 1e-10)
     at = np.arange(len(grades))
     for _ in range(ROUNDS):
         scores = np.bincount(row, weights[column], minlength=len(grades))
@@ -75,7 +70,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
         below, upto = up_to[at, grades], up_to[at, grades + 1]
         chance = np.maximum(upto - below, 1e-12)
         slope = (1 - upto - below) / len(grades)
-        gradient = np.bincount(column, slope[row], minlength=len(words))
+        gradient = np.bincount(column, slope[row], minlength=n_words)
         edge = np.zeros(n_thresholds + 2)
         np.add.at(edge, grades + 1, -upto * (1 - upto) / chance / len(grades))
         np.add.at(edge, grades, below * (1 - below) / chance / len(grades))
@@ -85,8 +80,28 @@ def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
         moved = weights - step * gradient
         weights = np.sign(moved) * np.maximum(np.abs(moved) - step * PENALTY, 0)
         thresholds = np.maximum.accumulate(thresholds - 0.5 / np.sqrt(edge_squares) * edge[1:-1])
-    kept = weights != 0
-    return OrdinalModel(words[kept], weights[kept], thresholds)
+    return weights, thresholds
+
+
+def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
+    """Maximise the penalised likelihood of ``grades`` given each text's distinct words."""
+    n_thresholds = int(grades.max(initial=0))
+    if not len(grades) or n_thresholds == 0 or grades.min() == n_thresholds:
+        return OrdinalModel(np.zeros(0, np.uint64), np.zeros(0), np.full(max(n_thresholds, 1), 35.0))
+    words, column, held = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(features)), [len(f) for f in features])
+    common = held >= LEAST_TEXTS
+    used = common[column]
+    row, column, words = row[used], (np.cumsum(common) - 1)[column[used]], words[common]
+
+    share = np.bincount(grades, minlength=n_thresholds + 1).cumsum() / len(grades)
+    slope = 1 - share[grades] - np.append(0, share)[grades]
+    score = np.bincount(column, slope[row], minlength=len(words))
+    kept = np.abs(score) >= SURE * slope.std() * np.sqrt(np.bincount(column, minlength=len(words)))
+    used = kept[column]
+    row, column, words = row[used], (np.cumsum(kept) - 1)[column[used]], words[kept]
+    weights, thresholds = _climb(row, column, len(words), grades, n_thresholds)
+    return OrdinalModel(words, weights, thresholds)
 
 
 def _distinct_words(texts: list[bytes | None]) -> list[np.ndarray]:
@@ -113,7 +128,7 @@ def learn_severity(docs: DataFrame, graded: DataFrame) -> OrdinalModel:
 
 def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """``doc_id, severity, chance`` for ``docs`` (``doc_id, text``): the expected grade, and
-    the chance of any grade above 0."""
+    the chance of the highest grade."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, held in slices(batch.column(1), SLICE_BYTES):
@@ -127,7 +142,7 @@ def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
                     scores = np.bincount(once // len(model.words), model.weights[once % len(model.words)], len(held))
                 above = model.above(scores)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(held)), pa.array(above.sum(axis=1)), pa.array(above[:, 0])],
+                    [batch.column(0).slice(first, len(held)), pa.array(above.sum(axis=1)), pa.array(above[:, -1])],
                     names=["doc_id", "severity", "chance"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
