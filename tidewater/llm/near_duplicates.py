@@ -5,7 +5,7 @@ A document is the set of its distinct five-word shingles. Two small collections
 collection pairs with every key of the second, which makes ``COLLECTION`` squared hash tables
 out of ``4 * COLLECTION`` minimum hashes. Two documents with similarity s meet in a table
 unless one collection has no common key: with probability 1 - 2 (1 - s^2)^COLLECTION, which is
-above 0.9999 from 0.85 upwards.
+above 0.9997 from 0.85 upwards.
 
 Documents that share a table entry are candidates. They are not paired up with each other:
 
@@ -16,10 +16,12 @@ Documents that share a table entry are candidates. They are not paired up with e
    linked to centre c, and x and y are linked, then x and y share more than
    (|y - c| + |c - y| + t (|c| - |y|)) / 2 of these differences, with t = (1 - s) / (1 + s).
    So it is enough to list y under some of its differences, and the rarest are taken. The
-   further x is from c, the more they must share, and the fewer of y's places count for x.
-   Only members of different components that meet there are compared.
+   further x is from c, the more they must share, so x too is looked up under its rarest
+   differences only. Differences that a single component has are left out. Only members of
+   different components that meet there are compared.
 
 Groups come out whole that way, and the work within a group of copies stays near its size.
+Sets are named by 64-bit hashes, so that the large tables of entries and differences are narrow.
 
 Words are runs of non-blank characters, with A-Z lowered. A shorter text counts as one
 shingle. Defined results for odd input: a null or empty text has no shingles and is linked
@@ -29,6 +31,7 @@ are exact copies of each other; an empty table gives no rows; other columns are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,31 +87,29 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             full = counts > 0
             begins = bounds[:-1][full]
             least = np.zeros((len(_FACTORS), len(held)), dtype=np.uint64)
-            identity = np.zeros((len(held), 2), dtype=np.uint64)
+            identity = np.zeros(len(held), dtype=np.uint64)
             if len(begins):
                 for k, (factor, offset) in enumerate(zip(_FACTORS, _OFFSETS)):
                     least[k, full] = np.minimum.reduceat(hashes * factor + offset, begins)
-                identity[full, 0] = np.add.reduceat(hashes, begins)
-                identity[full, 1] = np.add.reduceat(mix(hashes + _ROLL), begins)
+                identity[full] = mix(np.add.reduceat(hashes, begins) ^ mix(np.add.reduceat(mix(hashes + _ROLL), begins)))
             keys = mix(mix(least[::2]) + least[1::2]).view(np.int64).T
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(np.ascontiguousarray(part).ravel()), COLLECTION)
                      .cast(pa.list_(pa.int64())) for part in (keys[:, :COLLECTION], keys[:, COLLECTION:])]
-            ids = pa.array([row.tobytes() for row in identity], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(first, len(held)), batch.column(1).slice(first, len(held)),
-                 pa.array(counts, pa.int64()), ids, *lists],
+                 pa.array(counts, pa.int64()), pa.array(identity.view(np.int64)), *lists],
                 names=["doc_id", "row_key", "n_shingles", "set_id", "first", "second"])
 
 
 def _compare(percent: int):
     """For pairs of texts: whether they are linked, the first one's size, what sets it apart from
-    the second, and under how many of these differences it must be listed at most."""
+    the second, and under how many of these differences at most it must be listed, and looked up."""
     slack = (100 - percent) / (100 + percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, centres, others = (batch.column(k) for k in ("text", "centre_text", "others"))
-            linked, sizes, apart, listed = [], [], [], []
+            linked, sizes, apart, listed, sought = [], [], [], [], []
             for first, held in slices(texts, SLICE_BYTES):
                 hashes, bounds = shingle_sets(held)
                 keys = centres.slice(first, len(held)).dictionary_encode()
@@ -117,17 +118,19 @@ def _compare(percent: int):
                     own = hashes[bounds[i]:bounds[i + 1]]
                     centre = c_hashes[c_bounds[c]:c_bounds[c + 1]]
                     common = np.intersect1d(own, centre, assume_unique=True)
-                    union = len(own) + len(centre) - len(common)
-                    linked.append(100 * len(common) >= percent * union)
+                    differences = len(own) + len(centre) - 2 * len(common)
+                    linked.append(100 * len(common) >= percent * (differences + len(common)))
                     sizes.append(len(own))
-                    shared = int((union - len(common) + slack * (len(centre) - len(own))) / 2 - 1e-9) + 1
-                    listed.append(union - len(common) - max(shared, 1) + 1)
+                    shared = math.floor((differences + slack * (len(centre) - len(own))) / 2 - 1e-9) + 1
+                    listed.append(differences - max(shared, 1) + 1)
+                    shared = math.ceil((differences - slack * (len(centre) + len(own))) / 2 - 1e-9)
+                    sought.append(0 if linked[-1] else differences - max(shared, 1) + 1)
                     apart.append(np.concatenate([np.setdiff1d(own, common, True), ~np.setdiff1d(centre, common, True)])
                                  .view(np.int64) if others[first + i].as_py() else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("member"), batch.column("centre"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
-                 pa.array(apart, pa.list_(pa.int64())), pa.array(listed, pa.int32())],
-                names=["member", "centre", "linked", "size", "apart", "listed"])
+                 pa.array(apart, pa.list_(pa.int64())), pa.array(listed, pa.int32()), pa.array(sought, pa.int32())],
+                names=["member", "centre", "linked", "size", "apart", "listed", "sought"])
     return compare
 
 
@@ -136,39 +139,37 @@ def _compared(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     of = lambda node, text: texts.select(F.col("set_id").alias(node), F.col("text").alias(text))
     return (pairs.join(of("member", "text"), "member").join(of("centre", "centre_text"), "centre")
             .select("member", "centre", "others", "text", "centre_text")
-            .mapInArrow(_compare(percent),
-                        "member binary, centre binary, linked boolean, size int, apart array<bigint>, listed int"))
+            .mapInArrow(_compare(percent), "member bigint, centre bigint, linked boolean, size int, apart array<bigint>, "
+                                           "listed int, sought int"))
 
 
 def _met_beside_centres(compared: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Pairs of members in different components that may be linked, by their differences from
     a common centre."""
-    rooted = (compared.where("apart is not null").withColumn("node", F.xxhash64("member")).join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
-    sought = (rooted.where("not linked")
-              .select("centre", "member", "root", "size", F.size("apart").alias("n_apart"), F.explode("apart").alias("difference")))
-    asked = (sought.groupBy("centre", "difference")
-             .agg(F.count(F.lit(1)).alias("seekers"), F.min("root").alias("low"), F.max("root").alias("high")))
-    ranked = Window.partitionBy("centre", "member").orderBy("seekers", "difference")
-    sought = (sought.join(asked.select("centre", "difference", "seekers"), ["centre", "difference"])
-              .withColumn("rank", F.row_number().over(ranked)).drop("seekers"))
-    # A difference that no other component asks for costs nothing, so it is listed first.
-    own = Window.partitionBy("centre", "other")
-    listed = (rooted.where("listed > 0").select("centre", F.col("member").alias("other"), F.col("root").alias("other_root"),
-                                                F.col("size").alias("other_size"), F.size("apart").alias("other_apart"),
-                                                (F.col("listed") - F.size("apart")).alias("spare"), F.explode("apart").alias("difference"))
-              .join(asked, ["centre", "difference"]).where("low <> other_root or high <> other_root")
-              .withColumns({"place": F.row_number().over(own.orderBy("seekers", "difference")),
-                            "asked": F.count(F.lit(1)).over(own)})
-              .where("place <= spare + asked").drop("seekers", "low", "high", "spare"))
-    # Both order their differences alike. What a pair has in common begins with its rarest common
-    # difference, so on either side no more than the rest can be in common.
     slack = (100 - percent) / (100 + percent)
-    enough = 2 * F.least(F.col("asked") - F.col("place") + 1, F.col("n_apart") - F.col("rank") + 1) >= (
-        F.col("n_apart") + F.col("other_apart") - slack * (F.col("size") + F.col("other_size")) - 1e-6)
-    return (sought.join(listed, ["centre", "difference"]).where((F.col("root") != F.col("other_root")) & enough)
-            .select(F.greatest("member", "other").alias("member"), F.least("member", "other").alias("centre")).distinct()
-            .withColumn("others", F.lit(False)))
+    held = saved(
+        compared.where("apart is not null").join(roots.withColumnRenamed("node", "member"), "member", "left")
+        .select(F.xxhash64("centre", "member").alias("pair"), "member", F.coalesce("root", "member").alias("root"),
+                (F.size("apart") - slack * F.col("size")).alias("weight"), (F.size("apart") - F.col("listed")).alias("unlisted"),
+                F.when(F.col("sought") > 0, F.size("apart") - F.col("sought")).alias("unsought"),
+                F.transform("apart", lambda difference: F.xxhash64("centre", difference)).alias("differences")))
+    spread = held.select("pair", "root", "unsought", F.explode("differences").alias("difference"))
+    asked = (spread.groupBy("difference").agg(F.count("unsought").alias("seekers"), F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("seekers > 0 and low < high").select("difference", "seekers"))
+    # Everyone's differences are in the same order, the rarest first. What two have in common
+    # begins with the first common one, so no more than the rest of either can be in common.
+    own = Window.partitionBy("pair")
+    placed = (spread.select("pair", "difference").join(asked, "difference")
+              .select("pair", "difference", (F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("seekers", "difference")))
+                      .alias("after"))
+              .join(held.drop("differences"), "pair"))
+    sought = placed.where("after >= unsought").select("difference", "member", "root", "weight", "after")
+    listed = placed.where("after >= unlisted").select(
+        "difference", *(F.col(c).alias(f"other_{c}") for c in ("member", "root", "weight", "after")))
+    enough = 2 * (F.least("after", "other_after") + 1) >= F.col("weight") + F.col("other_weight") - 1e-6
+    return (sought.join(listed, "difference").where((F.col("root") != F.col("other_root")) & enough)
+            .select(F.greatest("member", "other_member").alias("member"), F.least("member", "other_member").alias("centre"))
+            .distinct().withColumn("others", F.lit(False)))
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"),
                        F.col(text_col).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    prints = saved(rows.mapInArrow(_fingerprints, f"doc_id {kind}, row_key bigint, n_shingles bigint, set_id binary, "
+    prints = saved(rows.mapInArrow(_fingerprints, f"doc_id {kind}, row_key bigint, n_shingles bigint, set_id bigint, "
                                             "first array<bigint>, second array<bigint>"))
     sets = prints.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key"))
@@ -202,12 +203,12 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     wanted = pairs.select(F.col("member").alias("set_id")).union(pairs.select("centre")).distinct()
     texts = saved(rows.join(sets.join(wanted, "set_id").select("set_id", "row_key"), "row_key").select("set_id", "text"))
     compared = saved(_compared(pairs, texts, percent))
-    stars = compared.where("linked").select(F.xxhash64("member").alias("left"), F.xxhash64("centre").alias("right"))
-    more = _compared(_met_beside_centres(compared, connected_components(stars, "left", "right"), percent), texts, percent)
-    links = stars.union(more.where("linked").select(F.xxhash64("member"), F.xxhash64("centre")))
+    stars = compared.where("linked").select("member", "centre")
+    more = _compared(_met_beside_centres(compared, connected_components(stars, "member", "centre"), percent), texts, percent)
+    links = stars.union(more.where("linked").select("member", "centre"))
 
-    roots = connected_components(links, "left", "right")
-    named = sets.withColumn("node", F.xxhash64("set_id")).join(roots, "node", "left")
+    roots = connected_components(links, "member", "centre")
+    named = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = named.where("root is not null").groupBy("root").agg(F.min("first_id").alias("least_id"))
     named = named.join(smallest, "root", "left").select("set_id", F.coalesce("least_id", "first_id").alias("component_id"))
     return (prints.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
