@@ -19,9 +19,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     a, b = F.col(left), F.col(right)
     edges = saved(links.where(a != b).select(F.greatest(a, b).alias("big"), F.least(a, b).alias("small")).distinct())
-    before = None
-    while (now := _mark(edges)) != before:
-        before = now
+    while not _only_stars(edges):
         both = edges.select(F.col("big").alias("at"), F.col("small").alias("to")).union(edges.select("small", "big"))
         least = both.groupBy("at").agg(F.least("at", F.min("to")).alias("least"))
         edges = (both.where("to > at").join(least, "at")
@@ -34,7 +32,9 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     return stars.union(stars.select(F.col("root").alias("node"), "root").distinct())
 
 
-def _mark(edges: DataFrame) -> tuple:
-    """A checksum that changes with any edge."""
-    sums = F.xxhash64("big", "small").cast("decimal(38,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(sums)).first())
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node either hangs on one other node or only has nodes hanging on it."""
+    ends = (edges.select(F.col("big").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+            .union(edges.select("small", F.lit(0), F.lit(1))))
+    return (ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+            .where("hangs > 1 or hangs = 1 and holds = 1").isEmpty())
