@@ -5,8 +5,12 @@ its result as a DataFrame. Jobs that publish a table write it with
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidewater.catalog import Tables
 from tidewater.plans import backcast as bc
@@ -15,7 +19,8 @@ from tidewater.plans import cells as cl
 from tidewater.plans import census, counties, survey
 from tidewater.plans import elevation as elv
 from tidewater.plans import exposure as ex
-from tidewater.sources.writers import replace_table
+from tidewater.session import cut_lineage
+from tidewater.sources.writers import replace_merged, replace_table
 
 
 def _publish(df: DataFrame, out: str | None, partition_by: list[str] | None = None) -> DataFrame:
@@ -39,6 +44,11 @@ def load_county_controls(spark: SparkSession, root: str, out: str | None = None)
     return _publish(Tables(spark, root).controls(), out)
 
 
+def control_conflicts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Counties left without controls because their total rows differ, with the number of rows."""
+    return _publish(counties.control_conflicts(Tables(spark, root).county_history()), out)
+
+
 def county_history_check(spark: SparkSession, root: str) -> DataFrame:
     """Problems of the counted county totals: gaps, conflicting rows, unlisted counties, people without housing."""
     t = Tables(spark, root)
@@ -47,14 +57,35 @@ def county_history_check(spark: SparkSession, root: str) -> DataFrame:
 
 # extracts -----------------------------------------------------------------------------
 
+def _stored(spark: SparkSession, out: str, schema: StructType) -> DataFrame | None:
+    """The table that an earlier run left at ``out``, if any."""
+    try:
+        return spark.read.schema(schema).parquet(out)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _upsert(ingest: Callable[..., DataFrame], raw: DataFrame, t: Tables, out: str) -> DataFrame:
+    schema = ingest(raw, t.county_keys()).schema
+    replace_merged(ingest(raw, t.county_keys(), _stored(t.spark, out, schema)), out)
+    return t.spark.read.schema(schema).parquet(out)
+
+
 def ingest_decennial_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Current census table: newest delivery per zone and variable, disagreeing winners left out."""
-    return _publish(Tables(spark, root).decennial(), out)
+    """Current census table: newest delivery per zone and variable, disagreeing winners left out.
+    With ``out``, the landed rows are merged into the table there: a pair changes only where a
+    strictly later delivery landed, so ``root`` may hold new deliveries alone."""
+    t = Tables(spark, root)
+    return t.decennial() if out is None else _upsert(census.ingest_decennial, t.decennial_raw(), t, out)
 
 
 def ingest_survey_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Current survey table: newest delivery per zone, variable and release; sentinels as null."""
-    return _publish(Tables(spark, root).survey(), out)
+    """Current survey table: newest delivery per zone, variable and release; sentinels as null.
+    With ``out``, the landed rows are merged into the table there, as for the census."""
+    t = Tables(spark, root)
+    return t.survey() if out is None else _upsert(survey.ingest_survey, t.survey_raw(), t, out)
 
 
 def quarantine_decennial_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -291,12 +322,11 @@ def flood_probability(spark: SparkSession, root: str, slr_m: float = 0.0) -> Dat
 def backcast_wide(both: DataFrame) -> DataFrame:
     """Wide point and upper back-casts: one row per zone and variant, p1940fin ... p2010fin."""
     from tidewater.schemas import CENSUS_YEARS
-    long = (both.select("geoid", "fips", "year", F.lit("point").alias("variant"), "population")
-            .unionByName(both.select("geoid", "fips", "year", F.lit("upper").alias("variant"),
-                                     F.col("population_upper").alias("population"))))
-    return long.groupBy("geoid", "fips", "variant").agg(
-        *[F.max(F.when(F.col("year") == y, F.col("population"))).alias(f"p{y}fin")
-          for y in CENSUS_YEARS])
+    at = lambda col, y: F.max(F.when(F.col("year") == y, F.col(col)))
+    wide = both.groupBy("geoid", "fips").agg(
+        *[F.struct(F.lit(name).alias("variant"), *[at(col, y).alias(f"p{y}fin") for y in CENSUS_YEARS]).alias(name)
+          for name, col in (("point", "population"), ("upper", "population_upper"))])
+    return wide.select("geoid", "fips", F.inline(F.array("point", "upper")))
 
 
 def backcast_wide_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -307,10 +337,9 @@ def backcast_wide_export(spark: SparkSession, root: str, out: str | None = None)
         return wide
     from tidewater.sources.writers import write_estimates
     for variant in ("point", "upper"):
-        write_estimates(wide.where(F.col("variant") == variant).drop("variant").coalesce(1),
+        write_estimates(wide.where(F.col("variant") == variant).drop("variant"),
                         f"{out.rstrip('/')}/variant={variant}")
     from tidewater.schemas import CENSUS_YEARS
-    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
     schema = StructType([StructField("geoid", StringType()), StructField("fips", StringType())]
                         + [StructField(f"p{y}fin", DoubleType()) for y in CENSUS_YEARS])
     back = spark.read.schema(schema).option("header", True).option("nullValue", "NA") \
@@ -467,7 +496,7 @@ def approx_loss_quantiles(spark: SparkSession, root: str, tile: int = TILE) -> D
 def historic_exposure(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
     """People living in each census year on land each scenario will take."""
     t = Tables(spark, root)
-    return ex.historic_exposure(_point(t), ex.land_loss(_dry(t, tile)))
+    return ex.historic_exposure(_point(t), cut_lineage(ex.land_loss(_dry(t, tile))))
 
 
 def exposure_rollup(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
@@ -484,7 +513,7 @@ def projected_exposure(spark: SparkSession, root: str, series: str = "mid",
                        tide_ft: int = ex.DEFAULT_TIDE_FT, tile: int = TILE) -> DataFrame:
     """Exposure in each scenario's year with projected population."""
     t = Tables(spark, root)
-    loss = ex.land_loss(_dry(t, tile))
+    loss = cut_lineage(ex.land_loss(_dry(t, tile)))  # small, and read by several branches
     zones = loss.select("geoid").distinct()
     proj = an.project_population(_point(t), t.projections())
     pop_at = ex.projected_population_at(proj, t.census_zones(), zones, t.scenarios(), series)

@@ -61,3 +61,19 @@ def latest_winners(df: DataFrame, keys: list[str], values: list[str], ts: str =
     g = top.groupBy(*keys).agg(*aggs)
     return g.select(*keys, *[F.col(f"_lo_{v}").alias(v) for v in values], ts,
                     (~_agree(values)).alias("_conflict"))
+
+
+def agreed(winners: DataFrame, keys: list[str], stored: DataFrame | None = None,
+           ts: str = "fetched_at") -> DataFrame:
+    """``winners`` that agree, merged into the ``stored`` table of earlier runs if there is one.
+
+    A stored key changes only where a strictly later delivery won; it goes where the later
+    winners disagree. Stored and new rows meet in one aggregate.
+    """
+    if stored is not None:
+        both = (winners.withColumn("_stored", F.lit(False))
+                .unionByName(stored.withColumns({"_conflict": F.lit(False), "_stored": F.lit(True)})))
+        rest = [c for c in winners.columns if c not in keys]
+        winners = (both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(ts, "_stored")).alias("_row"))
+                   .select(*keys, "_row.*").select(*winners.columns))
+    return winners.where(~F.col("_conflict")).drop("_conflict")

@@ -33,10 +33,10 @@ def to_long(df: DataFrame, keys: list[str], cols: list[str], name: str, value: s
 
 
 def union_extracts(dfs: list[DataFrame]) -> DataFrame:
-    """Append extracts by column name, keeping duplicates."""
+    """Append extracts by column name, keeping duplicates; a missing column is an error."""
     out = dfs[0]
     for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
+        out = out.unionByName(d)
     return out
 
 

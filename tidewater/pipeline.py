@@ -3,7 +3,8 @@
     python -m tidewater.pipeline --input <landed tables> --warehouse <folder> \\
         [--checkpoint-dir <shared folder>] [--only estimates,exposure]
 
-Every table is written with overwrite, so rerunning after a stop replaces it. The
+Rerunning after a stop replaces every table, but for the census and survey tables: landed
+extracts are merged into them, so a later run may read new deliveries alone. The
 estimates and exposure tables are partitioned by county (``fips``), which lets
 :mod:`tidewater.plans.refresh` replace single counties later.
 """
@@ -24,6 +25,7 @@ Job = Callable[..., DataFrame]
 PUBLISHED: dict[str, Job] = {
     "counties": jobs.load_county_codes,
     "controls": jobs.load_county_controls,
+    "control_conflicts": jobs.control_conflicts,
     "census": jobs.ingest_decennial_extracts,
     "census_quarantine": jobs.quarantine_decennial_rows,
     "survey": jobs.ingest_survey_extracts,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import is_zone_key, parent_key, safe_div
-from tidewater.operators.latest import flag_latest, latest_winners
+from tidewater.operators.latest import agreed, flag_latest, latest_winners
+from tidewater.sources.readers import scan_decennial
 
 HOUSING = "H00010001"         # housing units
 POPULATION = "P0010001"       # persons
@@ -16,23 +17,17 @@ CENSUS_VARIABLES = [HOUSING, POPULATION, GROUP_QUARTERS]
 RAW_COLUMNS = ["geoid", "name", "variable", "value", "fetched_at"]
 
 
-def _listed(df: DataFrame, counties: DataFrame) -> DataFrame:
-    keys = counties.select(F.col("fips").alias("_cfips"))
-    return (df.where(is_zone_key("geoid"))
-              .join(keys, parent_key("geoid") == F.col("_cfips"), "left_semi"))
-
-
-def ingest_decennial(raw: DataFrame, counties: DataFrame) -> DataFrame:
+def ingest_decennial(raw: DataFrame, counties: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Current census table: one row per (geoid, variable) with the newest delivery.
 
     Rows of malformed zone keys or unlisted counties are dropped; disagreeing winners
-    are left out (see :func:`quarantine_decennial`).
+    are left out (see :func:`quarantine_decennial`). With the ``stored`` table of an earlier
+    run, ``raw`` may hold new deliveries alone.
     """
-    valid = _listed(raw, counties)
+    valid = scan_decennial(raw.where(is_zone_key("geoid")), counties)
     win = latest_winners(valid, ["geoid", "variable"], ["value"], cluster=["geoid"])
-    return (win.where(~F.col("_conflict"))
-               .select("geoid", parent_key("geoid").alias("fips"), "variable", "value",
-                       "fetched_at"))
+    return agreed(win.select("geoid", parent_key("geoid").alias("fips"), "variable", "value",
+                             "fetched_at", "_conflict"), ["geoid", "variable"], stored)
 
 
 def quarantine_decennial(raw: DataFrame, counties: DataFrame) -> DataFrame:

@@ -65,10 +65,9 @@ def dry_area(reach: DataFrame, scenarios: DataFrame) -> DataFrame:
            & (F.col("prev_m").isNull() | (F.col("reach_m") > F.col("prev_m"))))
     tagged = cells.join(iv, hit, "left").select("geoid", "area_m2", "first_ft")
     per = tagged.groupBy("geoid", "first_ft").agg(F.sum("area_m2").alias("a"))
-    zs = per.select("geoid").distinct().crossJoin(F.broadcast(scenarios.select("slr_ft")))
-    j = zs.join(per, "geoid")
     wet = F.when(F.col("first_ft") <= F.col("slr_ft"), F.col("a"))
-    g = j.groupBy("geoid", "slr_ft").agg(F.sum("a").alias("land"), F.sum(wet).alias("wet"))
+    g = (per.crossJoin(F.broadcast(scenarios.select("slr_ft")))
+            .groupBy("geoid", "slr_ft").agg(F.sum("a").alias("land"), F.sum(wet).alias("wet")))
     return g.select("geoid", "slr_ft", F.col("land").cast("long").alias("land_area_m2"),
                     (F.col("land") - F.coalesce(F.col("wet"), F.lit(0.0))).cast("long")
                     .alias("dry_area_m2"))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import is_zone_key, parent_key, safe_div
-from tidewater.operators.latest import flag_latest, latest_winners
+from tidewater.operators.latest import agreed, flag_latest, latest_winners
 from tidewater.schemas import CENSUS_YEARS
+from tidewater.sources.readers import scan_survey
 
 TABLE = "B25034"
 TOTAL = f"{TABLE}_001"
@@ -25,8 +26,6 @@ BUILT_OF_VARIABLE = {
     "B25034_006": 1979, "B25034_005": 1989, "B25034_004": 1999, "B25034_003": 2009,
     "B25034_002": 2019,
 }
-UNAVAILABLE = -666666666      # estimate sentinel: not available
-NOT_APPLICABLE = -222222222   # margin sentinel: not applicable
 
 RAW_COLUMNS = ["geoid", "name", "variable", "estimate", "moe", "survey_year", "fetched_at"]
 
@@ -48,20 +47,20 @@ def _checked(raw: DataFrame, counties: DataFrame) -> DataFrame:
                                                  F.lit(False))))
 
 
-def ingest_survey(raw: DataFrame, counties: DataFrame) -> DataFrame:
+def ingest_survey(raw: DataFrame, counties: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Current survey table: one row per (geoid, variable, survey_year), newest delivery.
 
     Sentinel (negative) estimates and margins become null; disagreeing winners are left out.
+    With the ``stored`` table of an earlier run, ``raw`` may hold new deliveries alone.
     """
-    ok = _checked(raw, counties).where(
-        F.col("_ok_key") & F.col("_known").isNotNull() & F.col("_ok_var"))
-    win = latest_winners(ok, ["geoid", "variable", "survey_year"], ["estimate", "moe"],
-                         cluster=["geoid"])
-    return win.where(~F.col("_conflict")).select(
+    keys = ["geoid", "variable", "survey_year"]
+    valid = scan_survey(raw.where(is_zone_key("geoid")), counties, None, SURVEY_VARIABLES)
+    win = latest_winners(valid, keys, ["estimate", "moe"], cluster=["geoid"])
+    return agreed(win.select(
         "geoid", parent_key("geoid").alias("fips"), "variable", "survey_year",
         F.when(F.col("estimate") >= 0, F.col("estimate")).alias("estimate"),
         F.when(F.col("moe") >= 0, F.col("moe")).alias("moe"),
-        "fetched_at")
+        "fetched_at", "_conflict"), keys, stored)
 
 
 def quarantine_survey(raw: DataFrame, counties: DataFrame) -> DataFrame:

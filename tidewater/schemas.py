@@ -7,7 +7,6 @@ drifted type fails at the scan rather than deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -92,25 +91,9 @@ FLOOD_CURVE = _s(
 SLR_SCENARIOS = _s(("slr_ft", IntegerType()), ("year", IntegerType()))
 
 # Published tables.
-CONTROLS = _s(
-    ("fips", StringType()),
-    ("year", IntegerType()),
-    ("housing", LongType()),
-    ("population", LongType()),
-)
-
 ESTIMATES = _s(
     ("geoid", StringType()),
     ("fips", StringType()),
     ("year", IntegerType()),
     ("population", DoubleType()),
 )
-
-CELL_REACH = _s(
-    ("cell_id", LongType()),
-    ("geoid", StringType()),
-    ("elevation_m", DoubleType()),
-    ("reach_m", DoubleType()),
-)
-
-FLAG = BooleanType()

@@ -78,23 +78,22 @@ def _county_semi(df: DataFrame, counties: DataFrame | None) -> DataFrame:
     return df.join(keys, F.substring("geoid", 1, 5) == F.col("_fips"), "left_semi")
 
 
-def scan_decennial(spark: SparkSession, path: str, counties: DataFrame | None = None,
+def scan_decennial(df: DataFrame, counties: DataFrame | None = None,
                    variables: list[str] | None = None) -> DataFrame:
-    """Census rows of the listed counties and variables.
+    """Rows of the census extracts ``df`` of the listed counties and variables.
 
     The variable filter is pushed into the parquet scan; the county list is applied as a
     semi join, which adaptive execution broadcasts when the list is small.
     """
-    df = read_decennial_extracts(spark, path)
     if variables:
         df = df.where(F.col("variable").isin(variables))
     return _county_semi(df, counties)
 
 
-def scan_survey(spark: SparkSession, path: str, counties: DataFrame | None = None,
+def scan_survey(df: DataFrame, counties: DataFrame | None = None,
                 year: int | None = 2012, variables: list[str] | None = None) -> DataFrame:
-    """Survey rows of the listed counties, optionally one release and a variable list."""
-    df = read_survey_extracts(spark, path)
+    """Rows of the survey extracts ``df`` of the listed counties, optionally one release and a
+    variable list."""
     cond: Column | None = None
     if year is not None:
         cond = F.col("survey_year") == year
