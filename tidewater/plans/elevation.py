@@ -8,7 +8,8 @@ solver below computes exactly.
 Plan, for a grid of any size:
 
 1. Cells are hash-partitioned by tile (``tile`` x ``tile`` cells) together with a
-   one-cell halo copied from the neighbouring tiles - one shuffle of the cell table.
+   one-cell halo copied from the neighbouring tiles. The cell table is shuffled once for
+   step 2 and, where the grid is larger than a tile, once more for step 4.
 2. Each tile compresses its cell graph to its border cells and the sea (Kruskal; see
    :mod:`tidewater.operators.minimax`). Only border graphs leave the tile.
 3. Groups of ``fanout`` x ``fanout`` tiles compress again, level by level, until the
