@@ -43,11 +43,18 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 18, 0, ("akia",)),
     Rule("hex", "[0-9a-f]+", 16),
 )
+#: What follows the BEGIN line of a private key: everything up to its END line. If that line is
+#: missing, header fields and the base64 runs after them, with a last short one. Loops over groups
+#: are possessive, as Java would otherwise need stack space for each turn.
+_KEY_BODY = (r"""(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"""
+             r"""|(?:[\s\\"',>#*]*+[A-Za-z-]+: [^\r\n\\]*+)*+"""
+             r"""(?:(?:[\s\\"',>#*]*+[A-Za-z0-9+/=]{16,}+)++(?:[\s\\"',>#*]*+[A-Za-z0-9+/=]++)?"""
+             r"""|[\s\\"',>#*]*+[A-Za-z0-9+/=]++\s*+(?![\s\S])))?""")
 #: Published formats of tokens and keys that carry a prefix of their own.
 PREFIX_RULES = (
     Rule("github", "gh[pousr]_[A-Za-z0-9]+", 40, 0, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_")),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]+", 20, 0, ("xoxa-", "xoxb-", "xoxp-", "xoxr-", "xoxs-")),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 27, 0, ("private key-----",)),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----" + _KEY_BODY, 27, 0, ("private key-----",)),
 )
 RULES = BASE_RULES + PREFIX_RULES
 MASK = "[SECRET]"
