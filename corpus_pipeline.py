@@ -26,8 +26,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group of near-duplicates, linked from a similarity of 0.8."""
+    return near_duplicates.drop_near_duplicates(docs, percent=80)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ A document is the set of its distinct five-word shingles. Two small collections
 collection pairs with every key of the second, which makes ``COLLECTION`` squared hash tables
 out of ``4 * COLLECTION`` minimum hashes. Two documents with similarity s meet in a table
 unless one collection has no common key: with probability 1 - 2 (1 - s^2)^COLLECTION, which is
-above 0.9997 from 0.85 upwards.
+above 0.9997 from 0.85 upwards, and above 0.998 from 0.8.
 
 Documents that share a table entry are candidates. They are not paired up with each other:
 
