@@ -172,15 +172,10 @@ def _met_beside_centres(compared: DataFrame, roots: DataFrame, percent: int) ->
             .distinct().withColumn("others", F.lit(False)))
 
 
-def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = PERCENT) -> DataFrame:
-    """One row ``doc_id, n_shingles, component_id, kept`` per document.
-
-    ``component_id`` is the smallest id that links lead to, its own included. ``kept`` marks
-    the document that bears it.
-    """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"),
-                       F.col(text_col).alias("text"))
+def _grouped(rows: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, group_key, component_id`` for ``rows`` (``doc_id, row_key,
+    text``). Groups have keys of their own, as ids may be null or repeat; without shingles the
+    key is null."""
     kind = rows.schema["doc_id"].dataType.simpleString()
     prints = saved(rows.mapInArrow(_fingerprints, f"doc_id {kind}, row_key bigint, n_shingles bigint, set_id bigint, "
                                             "first array<bigint>, second array<bigint>"))
@@ -210,16 +205,33 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     roots = connected_components(links, "member", "centre")
     named = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     smallest = named.where("root is not null").groupBy("root").agg(F.min("first_id").alias("least_id"))
-    named = named.join(smallest, "root", "left").select("set_id", F.coalesce("least_id", "first_id").alias("component_id"))
-    return (prints.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
+    named = named.join(smallest, "root", "left").select(
+        "set_id", F.coalesce("root", "set_id").alias("group_key"), F.coalesce("least_id", "first_id").alias("component_id"))
+    return (prints.select("doc_id", "row_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id"))
             .join(named, "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .select("doc_id", "row_key", "n_shingles", "group_key", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+                    percent: int = PERCENT) -> DataFrame:
+    """One row ``doc_id, n_shingles, component_id, kept`` per document.
+
+    ``component_id`` is the smallest id that links lead to, its own included. ``kept`` marks
+    the document that bears it.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"),
+                       F.col(text_col).alias("text"))
+    return (_grouped(rows, percent).select("doc_id", "n_shingles", "component_id")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                          percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group. Of rows that repeat in every column, one stays."""
-    kept = (near_duplicates(docs, id_col=id_col, text_col=text_col, percent=percent)
-            .where("kept").select(F.col("doc_id").alias("kept_id")).distinct())
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi").distinct()
+    """``docs`` with one document of each group, also where ids are null or repeat, and all
+    documents without shingles. Of rows that repeat in every column, one stays."""
+    row_key = F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.col(id_col).alias("doc_id"), row_key.alias("row_key"), F.col(text_col).alias("text"))
+    kept = (_grouped(rows, percent).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy(F.col("group_key").isNull(), F.coalesce("group_key", "row_key"))
+            .agg(F.min("row_key").alias("kept_key")).select("kept_key"))
+    return docs.join(kept, row_key == F.col("kept_key"), "left_semi").distinct()
