@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    decontamination, language, near_duplicates, neighbours, pieces, secret_scan, sharding, toxicity, url_rules,
+    decontamination, language, near_duplicates, neighbours, packing, pieces, secret_scan, sharding, toxicity, url_rules,
 )
 from tidewater.llm.url_rules import GivenRule
 
 N_SHARDS = 8
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 2048
 #: Hosts and paths whose verdict is settled.
 URL_RULES = (
     GivenRule("org", "/", "allow"),
@@ -102,3 +104,10 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def packed_documents(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2048 tokens."""
+    tokenizer = os.path.join(model_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    cut = packing.token_pieces(table(spark, root, "documents"), tokenizer, SEQUENCE_TOKENS)
+    return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
