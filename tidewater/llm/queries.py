@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    decontamination, language, near_duplicates, neighbours, packing, pieces, secret_scan, sharding, toxicity, url_rules,
+    alignment, decontamination, language, near_duplicates, neighbours, packing, pieces, secret_scan, sharding, toxicity,
+    url_rules,
 )
 from tidewater.llm.url_rules import GivenRule
 
 N_SHARDS = 8
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 #: Hosts and paths whose verdict is settled.
@@ -111,3 +113,15 @@ def packed_documents(spark: SparkSession, root: str, model_dir: str | None = Non
     tokenizer = os.path.join(model_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
     cut = packing.token_pieces(table(spark, root, "documents"), tokenizer, SEQUENCE_TOKENS)
     return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def tokenizer_links(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in each document, and
+    how many documents share its links."""
+    folder = model_dir or os.environ["TOKENIZER_DIR"]
+    byte_file = os.path.join(folder, BYTE_TOKENIZER)
+    aligned = alignment.align_tokens(table(spark, root, "documents"), byte_file, os.path.join(folder, PIECE_MODEL))
+    written = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", written).drop("groups"),
+                                         alignment.vocabulary_size(byte_file))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
