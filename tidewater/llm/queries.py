@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    alignment, decontamination, language, near_duplicates, neighbours, packing, pieces, secret_scan, sharding, toxicity,
-    url_rules,
+    alignment, decontamination, language, near_duplicates, neighbours, packing, pieces, repeats, secret_scan, sharding,
+    toxicity, url_rules,
 )
 from tidewater.llm.url_rules import GivenRule
 
@@ -125,3 +125,17 @@ def tokenizer_links(spark: SparkSession, root: str, model_dir: str | None = None
     counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", written).drop("groups"),
                                          alignment.vocabulary_size(byte_file))
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def returning_words(docs: DataFrame) -> DataFrame:
+    """Runs of returning words per document: their number, the one with the most turns (the first
+    of equals), and digests of all runs and of the text without the returns."""
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.reduce("runs", F.element_at("runs", 1), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    written = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(written, F.lit("\n"))).otherwise("")
+    return (repeats.collapse_runs(docs)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), F.when(F.size("runs") > 0, best).alias("best"),
+                    F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "best.start", "best.length", "best.period",
+                    F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256"))
