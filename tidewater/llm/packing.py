@@ -43,27 +43,40 @@ ID_BYTES = 4
 _RANK_BITS = 42
 
 
-class WordEncoder:
-    """Ids of texts by a tokenizer that drops white space and never joins words across it.
+class WordIds(dict):
+    """Ids of each word, as bytes, by a tokenizer that lowers case, drops white space and never
+    joins words across it.
 
-    Each word is therefore encoded on its own, once, and its ids are remembered as bytes.
+    Plain letters are one word to the tokenizer's model, which is then asked directly; all other
+    words take the whole way.
     """
 
     def __init__(self, tokenizer: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for every core
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.library = Tokenizer.from_str(tokenizer)
-        self.memory: dict[bytes, bytes] = {}
+        self.model = self.library.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha():  # ASCII letters only
+            ids = _as_bytes([token.id for token in self.model.tokenize(word.lower().decode())])
+        elif word[:-1].isalpha() and word[-1:] in b".,;:!?":
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = _as_bytes(self.library.encode(word.decode(), add_special_tokens=False).ids)
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
-        split = [(text or b"").replace(b"\n", b" ").split(b" ") for text in texts]
-        if len(self.memory) > MEMORY:
-            self.memory.clear()
-        new = list(set().union(*split) - self.memory.keys())
-        coded = self.library.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self.memory.update((word, np.array(c.ids, dtype="<u4").tobytes()) for word, c in zip(new, coded))
-        return [b"".join(map(self.memory.__getitem__, words)) for words in split]
+        if len(self) > MEMORY:
+            self.clear()
+        return [b"".join(map(self.__getitem__, (text or b"").replace(b"\n", b" ").split(b" "))) for text in texts]
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, end_id: int = 0, id_col: str = "doc_id",
@@ -74,10 +87,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, end_id:
     ``length`` and ``ids``, four bytes each.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
-    end, step = np.array([end_id], dtype="<u4").tobytes(), capacity * ID_BYTES
+    end, step = _as_bytes([end_id]), capacity * ID_BYTES
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer.value)
+        encoder = WordIds(tokenizer.value)
         for batch in batches:
             for first, held in slices(batch.column(1), SLICE_BYTES):
                 coded = [ids + end for ids in encoder.encode(held)]
