@@ -16,7 +16,7 @@ from tidewater.catalog import Tables
 from tidewater.plans import backcast as bc
 from tidewater.plans import analysis as an
 from tidewater.plans import cells as cl
-from tidewater.plans import census, counties, survey
+from tidewater.plans import census, counties, landmass, survey
 from tidewater.plans import elevation as elv
 from tidewater.plans import exposure as ex
 from tidewater.session import cut_lineage
@@ -255,6 +255,14 @@ def land_loss(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
     return ex.land_loss(_dry(Tables(spark, root), tile))
 
 
+def cut_off_population(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """People whose land stays dry but is cut off from its mainland, per zone and scenario."""
+    t = Tables(spark, root)
+    reach = cut_lineage(_reach(t, tile))
+    return landmass.cut_off_population(ex.dry_area(reach, t.scenarios()), landmass.cut_off_area(reach, t.scenarios(), tile),
+                                       t.census_zones())
+
+
 def _typology(t: Tables, tide_ft: int = ex.DEFAULT_TIDE_FT, tile: int = TILE) -> DataFrame:
     return ex.zone_typology(ex.land_loss(_dry(t, tile)), t.census_zones(), t.scenarios(), tide_ft)
 

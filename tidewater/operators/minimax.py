@@ -233,6 +233,8 @@ def tile_solve(pdf: pd.DataFrame) -> pd.DataFrame:
         "elevation_m": cells["elevation_m"].to_numpy("float64"),
         "reach_m": reach.reindex(cells["cell_id"].to_numpy()).to_numpy("float64"),
         "area_m2": cells["area_m2"].to_numpy("float64"),
+        "grid_x": cells["grid_x"].to_numpy("int64"),
+        "grid_y": cells["grid_y"].to_numpy("int64"),
     })
 
 

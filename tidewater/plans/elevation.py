@@ -46,7 +46,8 @@ DIST_SCHEMA = StructType([StructField("u", LongType()), StructField("ux", LongTy
 REACH_SCHEMA = StructType([StructField("cell_id", LongType()), StructField("geoid", StringType()),
                            StructField("elevation_m", DoubleType()),
                            StructField("reach_m", DoubleType()),
-                           StructField("area_m2", DoubleType())])
+                           StructField("area_m2", DoubleType()),
+                           StructField("grid_x", LongType()), StructField("grid_y", LongType())])
 
 
 def _cell(c: str, side: int) -> Column:
@@ -110,7 +111,8 @@ def _as_seeds(dist: DataFrame, side: int) -> DataFrame:
 
 
 def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
-    """reach_m of every non-sea cell: cell_id, geoid, elevation_m, reach_m, area_m2.
+    """reach_m of every non-sea cell: cell_id, geoid, elevation_m, reach_m, area_m2, and its
+    position counted from the grid's corner.
 
     ``cells`` needs cell_id, geoid, grid_x, grid_y, elevation_m and land_class; exact
     repeated rows are allowed (each tile keeps a cell once).
