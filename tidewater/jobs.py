@@ -16,7 +16,7 @@ from tidewater.catalog import Tables
 from tidewater.plans import backcast as bc
 from tidewater.plans import analysis as an
 from tidewater.plans import cells as cl
-from tidewater.plans import census, counties, landmass, survey
+from tidewater.plans import census, counties, landmass, survey, uncertainty
 from tidewater.plans import elevation as elv
 from tidewater.plans import exposure as ex
 from tidewater.session import cut_lineage
@@ -219,6 +219,12 @@ def backcast_upper(spark: SparkSession, root: str, out: str | None = None) -> Da
     return _publish(df, out, ["fips"])
 
 
+def backcast_uncertainty(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Zone populations with a 90% range that reflects the survey's margins of error."""
+    t = Tables(spark, root)
+    return _publish(uncertainty.backcast_uncertainty(_backcast(t), _both(t)), out, ["fips"])
+
+
 def implied_pphu(spark: SparkSession, root: str) -> DataFrame:
     """Persons per housing unit each zone implies per year after the back-cast."""
     t = Tables(spark, root)
