@@ -5,9 +5,6 @@ its result as a DataFrame. Jobs that publish a table write it with
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -16,11 +13,11 @@ from tidewater.catalog import Tables
 from tidewater.plans import backcast as bc
 from tidewater.plans import analysis as an
 from tidewater.plans import cells as cl
-from tidewater.plans import census, counties, landmass, survey, uncertainty
+from tidewater.plans import census, counties, deliveries, landmass, survey, uncertainty
 from tidewater.plans import elevation as elv
 from tidewater.plans import exposure as ex
 from tidewater.session import cut_lineage
-from tidewater.sources.writers import replace_merged, replace_table
+from tidewater.sources.writers import replace_table
 
 
 def _publish(df: DataFrame, out: str | None, partition_by: list[str] | None = None) -> DataFrame:
@@ -57,35 +54,36 @@ def county_history_check(spark: SparkSession, root: str) -> DataFrame:
 
 # extracts -----------------------------------------------------------------------------
 
-def _stored(spark: SparkSession, out: str, schema: StructType) -> DataFrame | None:
-    """The table that an earlier run left at ``out``, if any."""
-    try:
-        return spark.read.schema(schema).parquet(out)
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _upsert(ingest: Callable[..., DataFrame], raw: DataFrame, t: Tables, out: str) -> DataFrame:
-    schema = ingest(raw, t.county_keys()).schema
-    replace_merged(ingest(raw, t.county_keys(), _stored(t.spark, out, schema)), out)
-    return t.spark.read.schema(schema).parquet(out)
-
-
 def ingest_decennial_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Current census table: newest delivery per zone and variable, disagreeing winners left out.
     With ``out``, the landed rows are merged into the table there: a pair changes only where a
     strictly later delivery landed, so ``root`` may hold new deliveries alone."""
     t = Tables(spark, root)
-    return t.decennial() if out is None else _upsert(census.ingest_decennial, t.decennial_raw(), t, out)
+    if out is None:
+        return t.decennial()
+    deliveries.merge_into(census.newest_decennial(t.decennial_raw(), t.county_keys()), census.CENSUS_KEYS, ["value"], out)
+    return spark.read.schema(t.decennial().schema).parquet(out)
 
 
 def ingest_survey_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Current survey table: newest delivery per zone, variable and release; sentinels as null.
     With ``out``, the landed rows are merged into the table there, as for the census."""
     t = Tables(spark, root)
-    return t.survey() if out is None else _upsert(survey.ingest_survey, t.survey_raw(), t, out)
+    if out is None:
+        return t.survey()
+    deliveries.merge_into(survey.newest_survey(t.survey_raw(), t.county_keys()), survey.SURVEY_KEYS, ["estimate", "moe"], out)
+    return spark.read.schema(t.survey().schema).parquet(out)
+
+
+def merge_extract_deliveries(spark: SparkSession, root: str, survey_out: str, census_out: str) -> DataFrame:
+    """Merge the extracts that landed in ``root`` into both stored tables, and list every stored
+    key that they added, replaced, confirmed or withdrew."""
+    return merge_deliveries_of(Tables(spark, root), survey_out, census_out)
+
+
+def merge_deliveries_of(t: Tables, survey_out: str, census_out: str) -> DataFrame:
+    return deliveries.merge_extracts(survey.newest_survey(t.survey_raw(), t.county_keys()),
+                                     census.newest_decennial(t.decennial_raw(), t.county_keys()), survey_out, census_out)
 
 
 def quarantine_decennial_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

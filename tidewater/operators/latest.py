@@ -48,32 +48,41 @@ def latest_winners(df: DataFrame, keys: list[str], values: list[str], ts: str =
                    cluster: list[str] | None = None) -> DataFrame:
     """One row per key holding the newest delivery; ``_conflict`` marks disagreeing winners.
 
-    Returned columns: ``keys``, ``values``, ``ts`` and ``_conflict``.
+    Returned columns: ``keys``, ``values``, ``ts`` and ``_conflict``. Rows are summed up per key
+    and delivery, then the newest delivery is taken: two hash aggregates after one exchange.
     """
     if cluster:
         df = df.repartition(*cluster)
-    w = Window.partitionBy(*keys)
-    top = df.withColumn("_max", F.max(ts).over(w)).where(F.col(ts) == F.col("_max"))
-    aggs = [F.max(ts).alias(ts), F.count(F.lit(1)).alias("_n")]
+    parts = ["_n", *[f"_{p}_{v}" for v in values for p in ("lo", "hi", "nn")]]
+    aggs = [F.count(F.lit(1)).alias("_n")]
     for v in values:
-        aggs += [F.min(v).alias(f"_lo_{v}"), F.max(v).alias(f"_hi_{v}"),
-                 F.count(v).alias(f"_nn_{v}")]
-    g = top.groupBy(*keys).agg(*aggs)
-    return g.select(*keys, *[F.col(f"_lo_{v}").alias(v) for v in values], ts,
-                    (~_agree(values)).alias("_conflict"))
+        aggs += [F.min(v).alias(f"_lo_{v}"), F.max(v).alias(f"_hi_{v}"), F.count(v).alias(f"_nn_{v}")]
+    newest = (df.groupBy(*keys, ts).agg(*aggs)
+              .groupBy(*keys).agg(F.max(ts).alias("_ts"), *[F.max_by(p, ts).alias(p) for p in parts]))
+    return newest.select(*keys, *[F.col(f"_lo_{v}").alias(v) for v in values], F.col("_ts").alias(ts),
+                         (~_agree(values)).alias("_conflict"))
+
 
+def agreed(winners: DataFrame) -> DataFrame:
+    """The winners that agree."""
+    return winners.where(~F.col("_conflict")).drop("_conflict")
 
-def agreed(winners: DataFrame, keys: list[str], stored: DataFrame | None = None,
-           ts: str = "fetched_at") -> DataFrame:
-    """``winners`` that agree, merged into the ``stored`` table of earlier runs if there is one.
 
-    A stored key changes only where a strictly later delivery won; it goes where the later
-    winners disagree. Stored and new rows meet in one aggregate.
+def merge_winners(winners: DataFrame, keys: list[str], values: list[str], stored: DataFrame,
+                  withdrawn: DataFrame, ts: str = "fetched_at") -> DataFrame:
+    """New ``winners`` merged into the ``stored`` table and the keys ``withdrawn`` from it.
+
+    A key changes only where a strictly later delivery won. One row per key: the columns of
+    ``winners``, where ``_conflict`` marks keys that are withdrawn now; ``_old``, the values that
+    were stored; and ``_delivered``, whether the key is among the winners. All rows meet in one
+    aggregate.
     """
-    if stored is not None:
-        both = (winners.withColumn("_stored", F.lit(False))
-                .unionByName(stored.withColumns({"_conflict": F.lit(False), "_stored": F.lit(True)})))
-        rest = [c for c in winners.columns if c not in keys]
-        winners = (both.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(ts, "_stored")).alias("_row"))
-                   .select(*keys, "_row.*").select(*winners.columns))
-    return winners.where(~F.col("_conflict")).drop("_conflict")
+    both = winners.withColumn("_known", F.lit(False))
+    for known, conflict in ((stored, False), (withdrawn, True)):
+        both = both.unionByName(known.withColumns({"_conflict": F.lit(conflict), "_known": F.lit(True)}))
+    rest = [c for c in winners.columns if c not in keys]
+    was_stored = F.col("_known") & ~F.col("_conflict")
+    return (both.groupBy(*keys)
+            .agg(F.max_by(F.struct(*rest), F.struct(ts, "_known")).alias("_row"),
+                 F.max(F.when(was_stored, F.struct(*values))).alias("_old"), F.bool_or(~F.col("_known")).alias("_delivered"))
+            .select(*keys, "_row.*", "_old", "_delivered").select(*winners.columns, "_old", "_delivered"))

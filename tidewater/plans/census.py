@@ -15,19 +15,25 @@ GROUP_QUARTERS = "P0430001"   # persons in group quarters
 CENSUS_VARIABLES = [HOUSING, POPULATION, GROUP_QUARTERS]
 
 RAW_COLUMNS = ["geoid", "name", "variable", "value", "fetched_at"]
+CENSUS_KEYS = ["geoid", "variable"]
 
 
-def ingest_decennial(raw: DataFrame, counties: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Current census table: one row per (geoid, variable) with the newest delivery.
+def newest_decennial(raw: DataFrame, counties: DataFrame) -> DataFrame:
+    """The newest delivery of each (geoid, variable); ``_conflict`` marks disagreeing rows.
 
-    Rows of malformed zone keys or unlisted counties are dropped; disagreeing winners
-    are left out (see :func:`quarantine_decennial`). With the ``stored`` table of an earlier
-    run, ``raw`` may hold new deliveries alone.
+    Rows of malformed zone keys or unlisted counties are dropped.
     """
     valid = scan_decennial(raw.where(is_zone_key("geoid")), counties)
-    win = latest_winners(valid, ["geoid", "variable"], ["value"], cluster=["geoid"])
-    return agreed(win.select("geoid", parent_key("geoid").alias("fips"), "variable", "value",
-                             "fetched_at", "_conflict"), ["geoid", "variable"], stored)
+    win = latest_winners(valid, CENSUS_KEYS, ["value"], cluster=["geoid"])
+    return win.select("geoid", parent_key("geoid").alias("fips"), "variable", "value", "fetched_at", "_conflict")
+
+
+def ingest_decennial(raw: DataFrame, counties: DataFrame) -> DataFrame:
+    """Current census table: one row per (geoid, variable) with the newest delivery.
+
+    Disagreeing winners are left out (see :func:`quarantine_decennial`).
+    """
+    return agreed(newest_decennial(raw, counties))
 
 
 def quarantine_decennial(raw: DataFrame, counties: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ BUILT_OF_VARIABLE = {
 }
 
 RAW_COLUMNS = ["geoid", "name", "variable", "estimate", "moe", "survey_year", "fetched_at"]
+SURVEY_KEYS = ["geoid", "variable", "survey_year"]
 
 
 def recode_vintage(col: str = "variable", default: int = 2019) -> Column:
@@ -47,20 +48,22 @@ def _checked(raw: DataFrame, counties: DataFrame) -> DataFrame:
                                                  F.lit(False))))
 
 
-def ingest_survey(raw: DataFrame, counties: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Current survey table: one row per (geoid, variable, survey_year), newest delivery.
-
-    Sentinel (negative) estimates and margins become null; disagreeing winners are left out.
-    With the ``stored`` table of an earlier run, ``raw`` may hold new deliveries alone.
-    """
-    keys = ["geoid", "variable", "survey_year"]
+def newest_survey(raw: DataFrame, counties: DataFrame) -> DataFrame:
+    """The newest delivery of each (geoid, variable, survey_year); ``_conflict`` marks disagreeing
+    rows. Sentinel (negative) estimates and margins become null."""
     valid = scan_survey(raw.where(is_zone_key("geoid")), counties, None, SURVEY_VARIABLES)
-    win = latest_winners(valid, keys, ["estimate", "moe"], cluster=["geoid"])
-    return agreed(win.select(
+    win = latest_winners(valid, SURVEY_KEYS, ["estimate", "moe"], cluster=["geoid"])
+    return win.select(
         "geoid", parent_key("geoid").alias("fips"), "variable", "survey_year",
         F.when(F.col("estimate") >= 0, F.col("estimate")).alias("estimate"),
         F.when(F.col("moe") >= 0, F.col("moe")).alias("moe"),
-        "fetched_at", "_conflict"), keys, stored)
+        "fetched_at", "_conflict")
+
+
+def ingest_survey(raw: DataFrame, counties: DataFrame) -> DataFrame:
+    """Current survey table: one row per (geoid, variable, survey_year), newest delivery;
+    disagreeing winners are left out."""
+    return agreed(newest_survey(raw, counties))
 
 
 def quarantine_survey(raw: DataFrame, counties: DataFrame) -> DataFrame:
