@@ -46,6 +46,11 @@ def control_conflicts(spark: SparkSession, root: str, out: str | None = None) ->
     return _publish(counties.control_conflicts(Tables(spark, root).county_history()), out)
 
 
+def quarantine_control_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Conflicting rows of counted county totals, which leave their county without a back-cast."""
+    return _publish(counties.quarantine_control_rows(Tables(spark, root).county_history()), out)
+
+
 def county_history_check(spark: SparkSession, root: str) -> DataFrame:
     """Problems of the counted county totals: gaps, conflicting rows, unlisted counties, people without housing."""
     t = Tables(spark, root)
@@ -366,6 +371,25 @@ def project_population(spark: SparkSession, root: str) -> DataFrame:
     return an.project_population(_point(t), t.projections())
 
 
+def zone_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every zone's population from 1940 to 2100, with housing and household size for the census
+    years. Both parts come from one back-cast."""
+    t = Tables(spark, root)
+    point = cut_lineage(_point(t))
+    return _publish(an.zone_series(point, _housing(t), an.project_population(point, t.projections())), out)
+
+
+def compare_backcast_methods(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the back-cast beside that of two simpler methods, on the same counted zones."""
+    t = Tables(spark, root)
+    return an.compare_methods(_point(t), _housing(t), t.census_zones(), t.controls(), t.zone_counts())
+
+
+def county_backcast_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of zone estimates between the point and upper back-casts, per county and year."""
+    return an.county_spread(an.sensitivity(cut_lineage(backcast_both(spark, root))))
+
+
 def validate_estimates(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-sample error of the back-cast against zones counted in earlier censuses."""
     t = Tables(spark, root)

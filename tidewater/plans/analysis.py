@@ -156,6 +156,63 @@ def population_rollup(population: DataFrame) -> DataFrame:
     return out
 
 
+def zone_series(population: DataFrame, housing: DataFrame, projected: DataFrame) -> DataFrame:
+    """Back-cast and projected populations of every zone in one table, told apart by ``kind``;
+    housing and household size go with the census years."""
+    built = housing.select("geoid", "year", "housing")
+    history = (population.join(built, ["geoid", "year"], "left")
+               .select("geoid", "fips", F.lit("history").alias("kind"), F.lit(None).cast("string").alias("series"), "year",
+                       "population", "housing", safe_div("population", "housing").alias("pphu")))
+    none = F.lit(None).cast("double")
+    return history.unionByName(projected.select(
+        "geoid", "fips", F.lit("projection").alias("kind"), "series", "year", "population",
+        none.alias("housing"), none.alias("pphu")))
+
+
+def compare_methods(population: DataFrame, housing: DataFrame, census: DataFrame, controls: DataFrame,
+                    zone_counts: DataFrame) -> DataFrame:
+    """Error of three methods against zones counted in earlier censuses, per year.
+
+    * ``double_rake``: the back-cast.
+    * ``housing_only``: allocated housing at the county's household size.
+    * ``constant_share``: the zone's share of its county stays that of the base year.
+
+    Only counted zones for which all three have an estimate are judged, so all see the same ones.
+    ``misplaced`` is the sum of absolute errors over the people counted.
+    """
+    counted = (zone_counts.dropDuplicates(["geoid", "year"]).where(F.col("population").isNotNull())
+               .select("geoid", "year", F.col("population").cast("double").alias("counted")))
+    county = controls.select("fips", "year", F.col("population").alias("people"), safe_div("population", "housing").alias("size"))
+    shares = census.join(census.groupBy("fips").agg(F.sum("population").alias("all")), "fips").select(
+        "geoid", safe_div("population", "all").alias("share"))
+    estimates = {"double_rake": F.col("population"), "housing_only": F.col("housing") * F.col("size"),
+                 "constant_share": F.col("share") * F.col("people")}
+    rows = (counted.join(population.select("geoid", "fips", "year", "population"), ["geoid", "year"])
+            .join(housing.select("geoid", "year", "housing"), ["geoid", "year"])
+            .join(shares, "geoid").join(county, ["fips", "year"])
+            .select("year", "counted", *(estimate.alias(name) for name, estimate in estimates.items()))
+            .dropna(subset=list(estimates)))
+    error = F.abs(F.col("estimate") - F.col("counted"))
+    return (rows.unpivot(["year", "counted"], list(estimates), "method", "estimate").groupBy("year", "method")
+            .agg(F.count(F.lit(1)).alias("zones"), F.avg(error).alias("mean_abs_error"),
+                 safe_div(F.sum(error), F.sum("counted")).alias("misplaced")))
+
+
+def county_spread(sensitivity: DataFrame) -> DataFrame:
+    """How far the upper back-cast moves the zones of each county, per year: the distribution of
+    upper over point, and the share of people whom both place in the same zone."""
+    from tidewater.operators.aggregate import summarize_columns
+    keys = ["fips", "year"]
+    both = F.col("point").isNotNull() & F.col("upper").isNotNull()
+    pairs = sensitivity.select(*keys, F.when(both, F.col("point")).alias("point"), F.when(both, F.col("upper")).alias("upper"))
+    ratios = summarize_columns(pairs.withColumn("ratio", safe_div("upper", "point")), keys, "ratio")
+    totals = pairs.groupBy(*keys).agg(
+        F.count("point").alias("zones"),
+        safe_div(F.sum(F.when(F.col("point").isNotNull(), F.least("point", "upper"))), F.sum("point")).alias("same_zone_share"))
+    return totals.join(ratios, keys, "left").select(
+        *keys, "zones", *(F.col(name).alias(f"ratio_{name}") for name in ("min", "q1", "median", "q3", "max")), "same_zone_share")
+
+
 def summarize_estimates(population: DataFrame) -> DataFrame:
     """n, min, quartiles, mean and max of non-null zone values per census year."""
     from tidewater.operators.aggregate import summarize_columns

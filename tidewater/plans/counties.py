@@ -60,6 +60,11 @@ def control_conflicts(history: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def quarantine_control_rows(history: DataFrame) -> DataFrame:
+    """The differing rows of counties that get no controls, for someone to settle."""
+    return _history_rows(history).where("_rows > 1").select("fips", *(f"{k}{y}" for k in "hp" for y in CENSUS_YEARS))
+
+
 def load_county_controls(history: DataFrame) -> DataFrame:
     """Long controls per county and census year; a missing count reads as 0."""
     counts = [f"{k}{y}" for y in CENSUS_YEARS for k in ("h", "p")]
