@@ -108,13 +108,13 @@ def _compare(percent: int):
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, centres, others = (batch.column(k) for k in ("text", "centre_text", "others"))
-            linked, sizes, apart, listed, sought = [], [], [], [], []
-            for first, held in slices(texts, SLICE_BYTES):
+            for first, held in slices(batch.column("text"), SLICE_BYTES):
+                part = batch.slice(first, len(held))
                 hashes, bounds = shingle_sets(held)
-                keys = centres.slice(first, len(held)).dictionary_encode()
+                keys = part.column("centre_text").dictionary_encode()
                 c_hashes, c_bounds = shingle_sets([v.as_buffer().to_pybytes() for v in keys.dictionary])
-                for i, c in enumerate(keys.indices.to_numpy()):
+                linked, sizes, apart, listed, sought = [], [], [], [], []
+                for i, (c, others) in enumerate(zip(keys.indices.to_numpy(), part.column("others").to_pylist())):
                     own = hashes[bounds[i]:bounds[i + 1]]
                     centre = c_hashes[c_bounds[c]:c_bounds[c + 1]]
                     common = np.intersect1d(own, centre, assume_unique=True)
@@ -126,11 +126,11 @@ def _compare(percent: int):
                     shared = math.ceil((differences - slack * (len(centre) + len(own))) / 2 - 1e-9)
                     sought.append(0 if linked[-1] else differences - max(shared, 1) + 1)
                     apart.append(np.concatenate([np.setdiff1d(own, common, True), ~np.setdiff1d(centre, common, True)])
-                                 .view(np.int64) if others[first + i].as_py() else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("member"), batch.column("centre"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
-                 pa.array(apart, pa.list_(pa.int64())), pa.array(listed, pa.int32()), pa.array(sought, pa.int32())],
-                names=["member", "centre", "linked", "size", "apart", "listed", "sought"])
+                                 .view(np.int64) if others else None)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("member"), part.column("centre"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
+                     pa.array(apart, pa.list_(pa.int64())), pa.array(listed, pa.int32()), pa.array(sought, pa.int32())],
+                    names=["member", "centre", "linked", "size", "apart", "listed", "sought"])
     return compare
 
 
