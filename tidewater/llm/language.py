@@ -28,13 +28,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.names import unused
 from tidewater.llm.words import joined, slices
 
 UNKNOWN = "und"
 EXCERPTS = 32
 EXCERPT_CHARS = 800
 STRETCH = 512
+#: Symbols that a phrase of text in a learned language has at least on average, and phrases that
+#: don't count against a text.
+LEAST_PHRASE = 2
+FORGIVEN = 8
 #: Bytes of text that are parsed side by side.
 SLICE_BYTES = 1 << 20
 
@@ -217,10 +220,26 @@ def predict_language(docs: DataFrame, labelled: DataFrame, *, id_col: str = "doc
 
 
 def keep_known_languages(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without those in no recognisable language."""
-    lang, score = unused(docs, "lang_pred"), unused(docs, "score")
-    return (with_language(docs, docs, lang, score, text_col=text_col, lang_col=lang_col)
-            .where(F.col(lang) != UNKNOWN).drop(lang, score))
+    """``docs`` without texts that have no letter or are in none of the languages learned.
+
+    Text in a learned language falls apart into phrases of several symbols. Where even the best
+    language needs more than one phrase for every ``LEAST_PHRASE`` symbols, the text is in another
+    language or in none; ``FORGIVEN`` phrases don't count, so that short texts stay. If no row has
+    a language, all texts with a letter stay. Only the texts go through Python.
+    """
+    sample = tuple((lang, " ".join(texts)) for lang, texts in sorted(learn_sample(docs, text_col, lang_col).items()))
+    lettered = docs.where(F.col(text_col).rlike(r"\p{L}"))
+    if not sample:
+        return lettered
+
+    def known(texts: pa.Array) -> pa.Array:
+        found = [np.zeros(0, dtype=bool)]
+        for _, held in slices(texts, SLICE_BYTES):
+            phrases, counts = _parser(sample).phrases(held)
+            found.append((phrases.min(axis=1) - FORGIVEN) * LEAST_PHRASE <= counts)
+        return pa.array(np.concatenate(found))
+
+    return lettered.where(F.arrow_udf(known, T.BooleanType())(F.col(text_col)))
 
 
 def fold(id_col: Column, folds: int = 4) -> Column:
