@@ -21,7 +21,7 @@ from tidewater.session import shared_folder
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a recognisable language."""
+    """Drop documents without letters, and those in none of the languages that labelled documents have."""
     return language.keep_known_languages(docs)
 
 
