@@ -5,6 +5,8 @@ its result as a DataFrame. Jobs that publish a table write it with
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -13,9 +15,10 @@ from tidewater.catalog import Tables
 from tidewater.plans import backcast as bc
 from tidewater.plans import analysis as an
 from tidewater.plans import cells as cl
-from tidewater.plans import census, counties, deliveries, landmass, survey, uncertainty
+from tidewater.plans import census, counties, deliveries, landmass, repair, survey, uncertainty
 from tidewater.plans import elevation as elv
 from tidewater.plans import exposure as ex
+from tidewater.plans.refresh import DEFAULT_CUTOFF
 from tidewater.session import cut_lineage
 from tidewater.sources.writers import replace_table
 
@@ -379,6 +382,31 @@ def zone_series(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return _publish(an.zone_series(point, _housing(t), an.project_population(point, t.projections())), out)
 
 
+def explain_missing_estimates(spark: SparkSession, root: str) -> DataFrame:
+    """What is missing for every zone and year without a back-cast population."""
+    t = Tables(spark, root)
+    return repair.explain_missing(_backcast(t), _point(t))
+
+
+def recover_survey_gaps(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Missing survey values, recovered where the zone's total settles them. With ``out``, the
+    completed survey table is written there."""
+    t = Tables(spark, root)
+    gaps = repair.survey_gaps(t.survey())
+    if out is not None:
+        replace_table(repair.complete_survey(t.survey(), gaps), out)
+    return gaps
+
+
+def revision_impact(spark: SparkSession, root: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """People whom extracts delivered since ``cutoff`` moved to other zones, per county and year."""
+    t = Tables(spark, root)
+    old = lambda df: df.where(F.col("fetched_at") < F.lit(cutoff).cast("timestamp"))
+    census_before = Tables(spark, root, {"decennial_raw": old(t.decennial_raw())})
+    all_before = Tables(spark, root, {"decennial_raw": old(t.decennial_raw()), "survey_raw": old(t.survey_raw())})
+    return repair.revision_impact(*(_point(tables) for tables in (all_before, census_before, t)))
+
+
 def compare_backcast_methods(spark: SparkSession, root: str) -> DataFrame:
     """Error of the back-cast beside that of two simpler methods, on the same counted zones."""
     t = Tables(spark, root)
