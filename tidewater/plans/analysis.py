@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import parent_key, safe_div
 from tidewater.operators.ranking import exact_quantiles, top_k
+from tidewater.operators.reshape import to_long
 from tidewater.schemas import BASE_YEAR, CENSUS_YEARS
 
 
@@ -193,7 +194,7 @@ def compare_methods(population: DataFrame, housing: DataFrame, census: DataFrame
             .select("year", "counted", *(estimate.alias(name) for name, estimate in estimates.items()))
             .dropna(subset=list(estimates)))
     error = F.abs(F.col("estimate") - F.col("counted"))
-    return (rows.unpivot(["year", "counted"], list(estimates), "method", "estimate").groupBy("year", "method")
+    return (to_long(rows, ["year", "counted"], list(estimates), "method", "estimate").groupBy("year", "method")
             .agg(F.count(F.lit(1)).alias("zones"), F.avg(error).alias("mean_abs_error"),
                  safe_div(F.sum(error), F.sum("counted")).alias("misplaced")))
 

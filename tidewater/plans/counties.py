@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import collapse_spaces, zero_pad
+from tidewater.operators.reshape import select_range
 from tidewater.schemas import CENSUS_YEARS
 
 MAX_STATE_CODE = 56  # state codes above this are territories, outside the estimates
@@ -62,7 +63,7 @@ def control_conflicts(history: DataFrame) -> DataFrame:
 
 def quarantine_control_rows(history: DataFrame) -> DataFrame:
     """The differing rows of counties that get no controls, for someone to settle."""
-    return _history_rows(history).where("_rows > 1").select("fips", *(f"{k}{y}" for k in "hp" for y in CENSUS_YEARS))
+    return select_range(_history_rows(history).where("_rows > 1"), ["fips"], f"h{CENSUS_YEARS[0]}", f"p{CENSUS_YEARS[-1]}")
 
 
 def load_county_controls(history: DataFrame) -> DataFrame:

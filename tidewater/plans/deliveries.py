@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewater.operators.latest import merge_winners
+from tidewater.operators.reshape import union_extracts
 from tidewater.plans.census import CENSUS_KEYS
 from tidewater.plans.survey import SURVEY_KEYS
 from tidewater.session import cut_lineage, shared_folder
@@ -66,5 +67,5 @@ def merge_extracts(survey_winners: DataFrame, census_winners: DataFrame, survey_
     survey = merge_into(survey_winners, SURVEY_KEYS, ["estimate", "moe"], survey_out)
     census = merge_into(census_winners, CENSUS_KEYS, ["value"], census_out)
     none = F.lit(None).cast("long")
-    return (_actions("survey", survey, "estimate", F.col("moe"), F.col("_old.moe"), F.col("survey_year"))
-            .unionByName(_actions("census", census, "value", none, none, none)))
+    return union_extracts([_actions("survey", survey, "estimate", F.col("moe"), F.col("_old.moe"), F.col("survey_year")),
+                           _actions("census", census, "value", none, none, none)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.operators.reshape import union_extracts
 from tidewater.plans.backcast import Backcast, county_pphu
 from tidewater.plans.survey import SURVEY_VARIABLES, TOTAL, VINTAGE_OF_YEAR, survey_release
 from tidewater.schemas import BASE_YEAR, CENSUS_YEARS
@@ -71,13 +72,11 @@ def complete_survey(current: DataFrame, gaps: DataFrame, year: int = 2012) -> Da
 def revision_impact(before: DataFrame, between: DataFrame, after: DataFrame) -> DataFrame:
     """How many people revised extracts moved to other zones, per county and year before the base
     year: in all, by the survey (``between`` holds its revisions alone), and by the census."""
-    both = None
-    for name, table in (("before", before), ("between", between), ("after", after)):
-        part = table.where(F.col("year") < BASE_YEAR).select(
-            "geoid", "fips", "year", *(F.when(F.lit(n == name), F.col("population")).alias(n) for n in ("before", "between", "after")),
-            F.lit(name != "between").alias("listed"))
-        both = part if both is None else both.unionByName(part)
-    zones = both.groupBy("geoid", "fips", "year").agg(
+    runs = {"before": before, "between": between, "after": after}
+    rows = union_extracts([table.where(F.col("year") < BASE_YEAR).select(
+        "geoid", "fips", "year", *(F.when(F.lit(n == name), F.col("population")).alias(n) for n in runs),
+        F.lit(name != "between").alias("listed")) for name, table in runs.items()])
+    zones = rows.groupBy("geoid", "fips", "year").agg(
         F.max("before").alias("before"), F.max("between").alias("between"), F.max("after").alias("after"), F.bool_or("listed").alias("listed"))
     known = F.col("before").isNotNull() & F.col("between").isNotNull() & F.col("after").isNotNull()
     moved = lambda a, b: F.floor(F.sum(F.when(known, F.abs(F.col(a) - F.col(b)))) / 2 + 0.5).cast("long")
