@@ -43,8 +43,8 @@ def brute(pdf: pd.DataFrame) -> dict[int, float]:
     return {pos[k][0]: v for k, v in dist.items()}
 
 
-def check(spark, grid, tile, fanout):
-    got = sea_reach(grid, tile, fanout).toPandas()
+def check(spark, grid, tile, fanout, **options):
+    got = sea_reach(grid, tile, fanout, **options).toPandas()
     exp = brute(grid.toPandas())
     land = grid.toPandas().drop_duplicates("cell_id")
     assert len(got) == int((land.land_class != "ocean").sum())
@@ -83,6 +83,11 @@ def test_synthetic_grid(spark, tile, fanout, sea):
     check(spark, synthetic(spark, sea=sea), tile, fanout)
 
 
+@pytest.mark.parametrize("tile,single", [(4, 40), (16, 0)])
+def test_last_border_graph_merged_by_joins(spark, tile, single):
+    check(spark, synthetic(spark), tile, 2, single=single)
+
+
 @pytest.mark.parametrize("east,north", [(-17, -9), (-500, 40)])
 def test_coordinates_of_any_sign(spark, east, north):
     grid = synthetic(spark).withColumns({"grid_x": F.col("grid_x") + east, "grid_y": F.col("grid_y") + north})

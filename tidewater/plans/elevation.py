@@ -9,13 +9,15 @@ Plan, for a grid of any size:
 
 1. Cells are hash-partitioned by tile (``tile`` x ``tile`` cells) together with a
    one-cell halo copied from the neighbouring tiles. The cell table is shuffled once for
-   step 2 and, where the grid is larger than a tile, once more for step 4.
+   step 2 and, where the grid is larger than a tile, once more for step 5.
 2. Each tile compresses its cell graph to its border cells and the sea (Kruskal; see
    :mod:`tidewater.operators.minimax`). Only border graphs leave the tile.
-3. Groups of ``fanout`` x ``fanout`` tiles compress again, level by level, until the
-   border graph spans a single group, which is solved in one task. Its size is bounded
-   by the borders of at most ``fanout`` x ``fanout`` groups, not by the cell count.
-4. Exact distances are seeded back down the levels, and finally into the tiles, which
+3. Groups of ``fanout`` x ``fanout`` tiles compress again, for at most ``LEVELS`` levels,
+   as the borders of a group grow with its side.
+4. What is left is solved in one task if it is small. Otherwise its nodes are merged by
+   distributed joins until it is (:mod:`tidewater.operators.contraction`), so no task grows
+   with the grid.
+5. Exact distances are seeded back down the levels, and finally into the tiles, which
    solve their cells from the sea and from their border cells.
 
 Every level is checkpointed in the shared checkpoint folder, so a lost executor
@@ -33,11 +35,13 @@ from pyspark.sql.types import (
 )
 
 from tidewater.operators import minimax
+from tidewater.operators.contraction import SINGLE_TASK_EDGES, sea_distances
 from tidewater.session import cut_lineage
 
 minimax.ship_by_value()
 
 OCEAN = "ocean"
+LEVELS = 2
 
 EDGE_SCHEMA = StructType([StructField(c, LongType()) for c in minimax.EDGE_COLUMNS[:-1]]
                          + [StructField("w", DoubleType())])
@@ -110,12 +114,13 @@ def _as_seeds(dist: DataFrame, side: int) -> DataFrame:
                        F.col("dist").alias("w"))
 
 
-def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
+def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8, single: int = SINGLE_TASK_EDGES) -> DataFrame:
     """reach_m of every non-sea cell: cell_id, geoid, elevation_m, reach_m, area_m2, and its
     position counted from the grid's corner.
 
     ``cells`` needs cell_id, geoid, grid_x, grid_y, elevation_m and land_class; exact
-    repeated rows are allowed (each tile keeps a cell once).
+    repeated rows are allowed (each tile keeps a cell once). ``single`` is the number of border
+    edges up to which one task solves the last border graph.
     """
     ext = cells.agg(F.min("grid_x"), F.max("grid_x"), F.min("grid_y"), F.max("grid_y")).first()
     if ext is None or ext[0] is None:
@@ -137,7 +142,7 @@ def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
             minimax.tile_compress, EDGE_SCHEMA))
         saved: list[tuple[int, DataFrame]] = []
         side = tile * fanout
-        while not fits(side):
+        while not fits(side) and len(saved) < LEVELS:
             internal, cross, terms = _split(graph, side)
             internal = cut_lineage(internal)
             saved.append((side, internal))
@@ -145,9 +150,7 @@ def sea_reach(cells: DataFrame, tile: int = 256, fanout: int = 8) -> DataFrame:
                 minimax.group_compress, EDGE_SCHEMA)
             graph = cut_lineage(comp.unionByName(cross))
             side *= fanout
-        top = graph.select(F.lit(0).alias("gx"), F.lit(0).alias("gy"),
-                           F.lit("edge").alias("role"), *minimax.EDGE_COLUMNS)
-        dist = cut_lineage(top.groupBy("gx", "gy").applyInPandas(minimax.group_solve, DIST_SCHEMA))
+        dist = sea_distances(graph, DIST_SCHEMA, single)
         for side, internal in reversed(saved):
             dist = cut_lineage(internal.unionByName(_as_seeds(dist, side))
                                .groupBy("gx", "gy").applyInPandas(minimax.group_solve, DIST_SCHEMA))
