@@ -15,11 +15,12 @@ from tidewater.catalog import Tables
 from tidewater.plans import backcast as bc
 from tidewater.plans import analysis as an
 from tidewater.plans import cells as cl
-from tidewater.plans import census, counties, deliveries, landmass, repair, survey, uncertainty
+from tidewater.plans import census, counties, deliveries, housing_ages, landmass, release, repair, survey, uncertainty
 from tidewater.plans import elevation as elv
 from tidewater.plans import exposure as ex
 from tidewater.plans.refresh import DEFAULT_CUTOFF
 from tidewater.session import cut_lineage
+from tidewater.sources.releases import publish_tables
 from tidewater.sources.writers import replace_table
 
 
@@ -148,6 +149,12 @@ def unmatched_zones(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.col("_s").isNull(), "census_only").otherwise("survey_only").alias("side"))
 
 
+def fit_housing_ages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each zone's housing by vintage, fitted to its 2010 count and its county's age profile."""
+    t = Tables(spark, root)
+    return _publish(housing_ages.fit_housing_ages(t.vintages(), t.census_zones()), out)
+
+
 # back-cast steps ----------------------------------------------------------------------
 
 def _backcast(t: Tables) -> bc.Backcast:
@@ -563,6 +570,12 @@ def historic_exposure(spark: SparkSession, root: str, tile: int = TILE) -> DataF
     return ex.historic_exposure(_point(t), cut_lineage(ex.land_loss(_dry(t, tile))))
 
 
+def historic_exposure_upper(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
+    """How far the survey's margins move past exposure: the upper back-cast beside the point one."""
+    t = Tables(spark, root)
+    return ex.historic_exposure_upper(_both(t), ex.land_loss(_dry(t, tile)))
+
+
 def exposure_rollup(spark: SparkSession, root: str, tile: int = TILE) -> DataFrame:
     """County exposure totalled per state and for the whole country."""
     return ex.exposure_rollup(exposure_summary(spark, root, tile=tile))
@@ -601,3 +614,14 @@ def zone_exposure_typology_of(tables: Tables, tide_ft: int = ex.DEFAULT_TIDE_FT,
                               tile: int = TILE) -> DataFrame:
     """Zone exposure typology of any set of inputs."""
     return _typology(tables, tide_ft, tile)
+
+
+def publish_release(spark: SparkSession, root: str, place: str, tile: int = TILE) -> DataFrame:
+    """Publish estimates, upper estimates and exposure below ``place``, all or none, and return
+    the manifest. Readers find the tables through ``sources.releases.current_release``."""
+    t = Tables(spark, root)
+    population = cut_lineage(_both(t))
+    tables = {"estimates": population.select("geoid", "fips", "year", "population"),
+              "upper": population.select("geoid", "fips", "year", F.col("population_upper").alias("population")),
+              "exposure": _typology(t, tile=tile)}
+    return publish_tables(tables, place, lambda stored: release.fault(stored, _housing(t), t.controls()), release.manifest)

@@ -344,6 +344,14 @@ def historic_exposure(population: DataFrame, loss: DataFrame) -> DataFrame:
                                                      "exposed", "zones")
 
 
+def historic_exposure_upper(population: DataFrame, loss: DataFrame) -> DataFrame:
+    """Past exposure per county from the point and the upper back-cast, and their ratio."""
+    exposed = population.join(loss, "geoid").groupBy("fips", "year", "slr_ft").agg(
+        F.sum(F.col("population") * F.col("loss")).alias("exposed"),
+        F.sum(F.col("population_upper") * F.col("loss")).alias("exposed_upper"))
+    return exposed.withColumn("ratio", F.when(F.col("exposed") != 0, F.col("exposed_upper") / F.col("exposed")))
+
+
 def exposure_rollup(summary: DataFrame) -> DataFrame:
     """Exposure summary totalled per state and overall, beside the county rows."""
     null_s = F.lit(None).cast("string")
