@@ -73,3 +73,26 @@ def test_tile_stream_conflicts_and_shared_positions(spark):
     assert sorted(r.cell_id for r in tiles.cell_table(spark, table).collect()) == [1]
     reasons = {r.cell_id: r.reason for r in tiles.cell_quarantine(spark, table).collect()}
     assert reasons == {2: "conflict", 3: "shared_position", 4: "shared_position"}
+
+
+def test_streams_merge_batches_without_keeping_state(spark):
+    """A batch costs the same however many keys landed before it."""
+    base = _folder(spark, "stateless")
+    counties = county_keys(spark.createDataFrame([("AA", "01", "001", "One", None)], COUNTY_CODES))
+    t1, t2 = dt.datetime(2013, 2, 1), dt.datetime(2013, 2, 5)
+    g1, g2, g3 = "010010001001", "010010001002", "010010001003"
+    # one file a batch: two values of one time, a null beside a value, and a conflict that a newer row settles
+    for rows in ([(g1, "n", "P0010001", 1, t2), (g2, "n", "P0010001", None, t2), (g3, "n", "P0010001", 1, t1),
+                  (g3, "n", "P0010001", 2, t1)],
+                 [(g1, "n", "P0010001", 2, t2), (g2, "n", "P0010001", 3, t2), (g3, "n", "P0010001", 4, t2)]):
+        _land(spark, rows, DECENNIAL_RAW, f"{base}/census")
+    for rows in ([(1, "z", 0, 0, 1.0, 900, "land"), (2, "z", 1, 0, 1.0, 900, "land")],
+                 [(1, "z", 0, 0, 2.0, 900, "land"), (2, "z", 1, 0, 1.0, 900, "land")]):
+        _land(spark, rows, GRID_CELLS, f"{base}/cells")
+    queries = [*extracts.start_census_stream(spark, f"{base}/census", counties, f"{base}/zones", f"{base}/q",
+                                             f"{base}/ck", files_per_batch=1),
+               *tiles.start_tile_streams(spark, f"{base}/cells", f"{base}/grid", f"{base}/ck-cells", files_per_batch=1)]
+    _drain(queries)
+    assert [len(q.lastProgress["stateOperators"]) for q in queries] == [0] * 4
+    assert [(r.geoid, r.value) for r in extracts.census_table(spark, f"{base}/zones").collect()] == [(g3, 4)]
+    assert [r.cell_id for r in tiles.cell_table(spark, f"{base}/grid").collect()] == [2]

@@ -2,18 +2,18 @@
 
 Files land in a folder in any order and any batch split. The stream validates each row
 against the county list (a stream-static join), sends invalid rows to a quarantine log,
-and keeps per key, in Spark's state store, the newest delivery time together with the
-range of values delivered at that time:
+and logs per key of each batch the newest delivery time together with the range of values
+delivered at that time:
 
     max(struct(fetched_at, value))            newest time, highest value at that time
     max(struct(fetched_at, -value))           lowest value at that time (negated)
     max(struct(fetched_at, value is null))    a null was delivered at that time
 
-These are maxima, so an older row never replaces a newer one, a repeat changes nothing,
-and a late row with a newer time wins whenever it lands. Winners disagree when the
-highest and lowest differ or nulls mix with values; such keys are published as
-conflicts and left out of the current table. The query checkpoint holds the progress
-and the state, so a restart resumes where it stopped.
+These are maxima, and so they can be taken again over the rows of all batches when the table
+is read: an older row never replaces a newer one, a repeat changes nothing, and a late row
+with a newer time wins whenever it lands. Winners disagree when the highest and lowest differ
+or nulls mix with values; such keys are published as conflicts and left out of the current
+table. The query checkpoint holds the progress, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -42,14 +42,17 @@ def _newest(values: list[str]) -> list[Column]:
     return aggs
 
 
-def _resolve(agg: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Aggregated state to rows: keys, values, fetched_at, conflict."""
-    ok = None
+def _winners(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest rows as keys, values, fetched_at, conflict. ``rows`` are landed ones, or
+    winners of several batches; a conflict among a batch's winners stays one."""
+    earlier = F.col("conflict") if "conflict" in rows.columns else F.lit(False)
+    agg = rows.groupBy(*keys).agg(*_newest(values), F.max(F.struct(F.col("fetched_at").alias("t"), earlier.alias("x"))).alias("_conflict"))
+    ok = ~F.col("_conflict.x")
     for v in values:
         hi, lo = F.col(f"_hi_{v}.x"), -F.col(f"_lo_{v}.x")
         mixed = F.col(f"_null_{v}.x") & F.col(f"_val_{v}.x")
         agree = ~mixed & (hi.isNull() | (hi == lo))
-        ok = agree if ok is None else ok & agree
+        ok = ok & agree
     first = values[0]
     return agg.select(*keys, *[F.col(f"_hi_{v}.x").alias(v) for v in values],
                       F.col(f"_hi_{first}.t").alias("fetched_at"), (~ok).alias("conflict"))
@@ -81,12 +84,11 @@ def _start(spark: SparkSession, landing: str, schema: StructType, counties: Data
     if valid_extra is not None:
         good = good & valid_extra
     checked = checked.withColumn("_good", good)
-    state = _resolve(checked.where("_good").groupBy(*keys).agg(*_newest(values)), keys, values)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, table, batch_id)
+        changelog.write_batch(_winners(batch, keys, values), table, batch_id)
 
-    q = (state.writeStream.outputMode("update").foreachBatch(sink)
+    q = (checked.where("_good").select(*keys, *values, "fetched_at").writeStream.foreachBatch(sink)
          .option("checkpointLocation", f"{checkpoint.rstrip('/')}/state"))
     bad = checked.where(~F.col("_good")).select(*[f.name for f in schema.fields])
     qb = (bad.writeStream.outputMode("append").format("parquet")
@@ -119,14 +121,15 @@ def start_survey_stream(spark: SparkSession, landing: str, counties: DataFrame,
 
 def census_table(spark: SparkSession, table: str) -> DataFrame:
     """Current census table from the change log: agreeing newest deliveries only."""
-    cur = changelog.current(spark, table, CENSUS_STATE, ["geoid", "variable"])
+    cur = changelog.current(spark, table, CENSUS_STATE, lambda changes: _winners(changes, ["geoid", "variable"], ["value"]))
     return cur.where(~F.col("conflict")).select(
         "geoid", parent_key("geoid").alias("fips"), "variable", "value", "fetched_at")
 
 
 def survey_table(spark: SparkSession, table: str) -> DataFrame:
     """Current survey table from the change log; sentinel values read as null."""
-    cur = changelog.current(spark, table, SURVEY_STATE, ["geoid", "variable", "survey_year"])
+    cur = changelog.current(spark, table, SURVEY_STATE, lambda changes: _winners(
+        changes, ["geoid", "variable", "survey_year"], ["estimate", "moe"]))
     return cur.where(~F.col("conflict")).select(
         "geoid", parent_key("geoid").alias("fips"), "variable", "survey_year",
         F.when(F.col("estimate") >= 0, F.col("estimate")).alias("estimate"),
