@@ -6,6 +6,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from tidewater import jobs, pipeline
 from tidewater.catalog import Tables
@@ -30,3 +33,14 @@ def test_pipeline_writes_and_reruns(spark):
     assert out.count() == n
     export = [f for f in os.listdir(os.path.join(wh, "export", "variant=point")) if f.endswith(".csv")]
     assert export
+
+
+def test_a_county_is_written_as_one_file(spark, scratch_dir):
+    """However many tasks hold zones of it."""
+    rows = spark.range(0, 400, 1, 8).select("id", (F.col("id") % 5).cast("string").alias("fips"))
+    path = os.path.join(scratch_dir, "counties")
+    refresh.write_partitions(rows, path)
+    files = Counter(os.path.basename(os.path.dirname(r[0])) for r in
+                    spark.read.parquet(path).select(F.input_file_name()).distinct().collect())
+    assert files == {f"fips={n}": 1 for n in range(5)}
+    assert spark.read.parquet(path).count() == 400

@@ -26,8 +26,11 @@ DEFAULT_CUTOFF = dt.datetime(2013, 2, 15, tzinfo=dt.timezone.utc)
 
 
 def write_partitions(df: DataFrame, path: str) -> None:
-    """Replace the fips partitions present in ``df``; leave the others as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the fips partitions present in ``df``; leave the others as they are.
+
+    Counties are brought together first, or each task would write a file for every county it
+    holds a zone of. Those too large for one task are split."""
+    (df.hint("rebalance", "fips").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("fips").parquet(path))
 
 
