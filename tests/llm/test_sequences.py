@@ -158,3 +158,14 @@ def test_runs_equal_a_search_by_every_period(spark):
         assert best[key]["n_runs"] == len(expected)
         assert best[key]["exponent_milli"] == (top and top[2] * 1000 // top[1])
     assert total > 100 and repeats.collapse_runs(docs.where(F.lit(False))).count() == 0
+
+
+def test_accented_words_go_to_the_model_directly():
+    ids = packing.WordIds(open(_file("word_bpe_49k.json")).read())
+    words = [a + b + mark for a in map(chr, range(0xC0, 0x100)) for b in ("", "x", "\u00c9", "\u00df", "\u00d7") for mark in ("", ".", "?!")]
+    expected = {word: ids.library.encode(word, add_special_tokens=False).ids for word in words}
+    assert {word: np.frombuffer(ids[word.encode()], "<u4").tolist() for word in words} == expected
+    ids.clear()
+    ids.library = None  # these words don't need it
+    assert [len(ids[word.encode()]) // 4 for word in ("\u00c9t\u00e9", "stra\u00dfe")] == [
+        len(ids.model.tokenize(word)) for word in ("\u00c3\u00a9t\u00c3\u00a9", "stra\u00c3\u0141e")]

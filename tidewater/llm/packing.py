@@ -20,6 +20,8 @@ whose length is null, below 1 or above the capacity get no place (``pack`` leave
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -39,6 +41,11 @@ SLICE_BYTES = 1 << 20
 MEMORY = 1 << 18
 #: A token id takes four bytes, least significant first.
 ID_BYTES = 4
+#: UTF-8 words of the letters A to Z and U+00C0 to U+00FF, and the marks that may end them.
+LETTERS = re.compile(rb"(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
+MARKS = frozenset((b".", b",", b";", b":", b"!", b"?"))
+#: Byte-level models read a byte as the character of that number, apart from those that don't show.
+BYTE_SYMBOLS = {0x9F: 0x141, 0xA0: 0x142, 0xAD: 0x143}
 #: Ranks within a length stay below two to this power.
 _RANK_BITS = 42
 
@@ -47,8 +54,8 @@ class WordIds(dict):
     """Ids of each word, as bytes, by a tokenizer that lowers case, drops white space and never
     joins words across it.
 
-    Plain letters are one word to the tokenizer's model, which is then asked directly; all other
-    words take the whole way.
+    Letters of Western European languages are one word to the tokenizer's model, which is then
+    asked directly; all other words take the whole way.
     """
 
     def __init__(self, tokenizer: str):
@@ -60,9 +67,12 @@ class WordIds(dict):
         self.model = self.library.model
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha():  # ASCII letters only
-            ids = _as_bytes([token.id for token in self.model.tokenize(word.lower().decode())])
-        elif word[:-1].isalpha() and word[-1:] in b".,;:!?":
+        if LETTERS.fullmatch(word):
+            lowered = word.decode().lower()
+            if not word.isascii():
+                lowered = lowered.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+            ids = _as_bytes([token.id for token in self.model.tokenize(lowered)])
+        elif word[-1:] in MARKS and LETTERS.fullmatch(word, 0, len(word) - 1):
             ids = self[word[:-1]] + self[word[-1:]]
         else:
             ids = _as_bytes(self.library.encode(word.decode(), add_special_tokens=False).ids)
@@ -76,7 +86,7 @@ class WordIds(dict):
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, *, end_id: int = 0, id_col: str = "doc_id",
