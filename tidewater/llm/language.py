@@ -118,17 +118,15 @@ class Parser:
 
     def __init__(self, sample: tuple[tuple[str, str], ...]):
         self.languages = [lang for lang, _ in sample]
-        learned = []
-        for _, text in sample:
-            data, _begins = symbols([text.encode()])
-            learned.append(suffix_automaton(data.tobytes()))
-        used = sorted({s for moves in learned for s in moves[0]})
+        learned = [symbols([text.encode()])[0].tobytes() for _, text in sample]
+        used = sorted(set().union(*learned))
         self.width = len(used) + 2
         self.classes = np.full(256, len(used), dtype=np.int32)
         self.classes[used] = np.arange(len(used))
         parts, self.roots = [], []
         base = 0
-        for moves in learned:
+        for text in learned:
+            moves = suffix_automaton(text)
             root = base * self.width
             part = np.full((len(moves), self.width), -1, dtype=np.int32)
             for symbol, state in moves[0].items():
@@ -142,6 +140,7 @@ class Parser:
             parts.append(part.astype(np.int32))
             self.roots.append(root)
             base += len(moves)
+            del moves  # far larger than its part of the table; the next one takes its place
         self.table = np.concatenate(parts).ravel() if parts else np.zeros(0, dtype=np.int32)
 
     def phrases(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
