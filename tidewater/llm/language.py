@@ -20,7 +20,6 @@ ignored, never mixed up.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.llm.kept import kept
 from tidewater.llm.words import joined, slices
 
 UNKNOWN = "und"
@@ -123,25 +123,26 @@ class Parser:
         self.width = len(used) + 2
         self.classes = np.full(256, len(used), dtype=np.int32)
         self.classes[used] = np.arange(len(used))
-        parts, self.roots = [], []
+        # An automaton has at most two states a symbol. Rows that stay unused take no memory.
+        table = np.empty((sum(2 * len(text) + 1 for text in learned), self.width), dtype=np.int32)
+        self.roots = []
         base = 0
         for text in learned:
             moves = suffix_automaton(text)
+            # entries are offsets of states in the flat table; an unknown symbol is a phrase of its own
             root = base * self.width
-            part = np.full((len(moves), self.width), -1, dtype=np.int32)
+            part = table[base:base + len(moves)]
+            part[:] = -1 - root
             for symbol, state in moves[0].items():
-                part[:, self.classes[symbol]] = -1 - state
+                part[:, self.classes[symbol]] = -1 - (root + state * self.width)
             for state, row in enumerate(moves):
                 for symbol, target in row.items():
-                    part[state, self.classes[symbol]] = target
-            # offsets of states in the flat table; an unknown symbol is a phrase of its own
-            part = np.where(part >= 0, root + part * self.width, -1 - (root + (-1 - part) * self.width))
+                    part[state, self.classes[symbol]] = root + target * self.width
             part[:, -1] = root + np.arange(len(moves)) * self.width
-            parts.append(part.astype(np.int32))
             self.roots.append(root)
             base += len(moves)
             del moves  # far larger than its part of the table; the next one takes its place
-        self.table = np.concatenate(parts).ravel() if parts else np.zeros(0, dtype=np.int32)
+        self.table = table[:base].ravel()
 
     def phrases(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases per text and language, and symbols per text."""
@@ -168,13 +169,8 @@ class Parser:
         return totals, counts
 
 
-@lru_cache(maxsize=2)
-def _parser(sample: tuple[tuple[str, str], ...]) -> Parser:
-    return Parser(sample)
-
-
 def _judge(texts: pa.Array, sample: tuple[tuple[str, str], ...]) -> tuple[list[str], np.ndarray]:
-    parser = _parser(sample)
+    parser = kept(Parser, sample)
     langs, scores = [], []
     for _, held in slices(texts, SLICE_BYTES):
         phrases, counts = parser.phrases(held)
@@ -234,7 +230,7 @@ def keep_known_languages(docs: DataFrame, *, text_col: str = "text", lang_col: s
     def known(texts: pa.Array) -> pa.Array:
         found = [np.zeros(0, dtype=bool)]
         for _, held in slices(texts, SLICE_BYTES):
-            phrases, counts = _parser(sample).phrases(held)
+            phrases, counts = kept(Parser, sample).phrases(held)
             found.append((phrases.min(axis=1) - FORGIVEN) * LEAST_PHRASE <= counts)
         return pa.array(np.concatenate(found))
 

@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.kept import kept
 from tidewater.llm.words import slices
 
 #: Bytes of text that are encoded at once.
@@ -153,11 +153,6 @@ class PieceCoder:
         return origins[np.minimum(ends - self.sizes[ids], len(origins) - 1)].astype(np.int32)
 
 
-@lru_cache(maxsize=1)
-def _coder(model: bytes) -> PieceCoder:
-    return PieceCoder(model)
-
-
 def encode_pieces(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """For each document: ``doc_id, ids, starts, decoded``.
 
@@ -167,7 +162,7 @@ def encode_pieces(docs: DataFrame, model_file: str, *, id_col: str = "doc_id", t
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(model.value)
+        coder = kept(PieceCoder, model.value)
         for batch in batches:
             for first, held in slices(batch.column(1), SLICE_BYTES):
                 texts = [text or b"" for text in held]

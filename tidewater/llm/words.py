@@ -24,6 +24,9 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Positions whose powers are kept. Those further on are products of two.
+_BLOCK = 1 << 16
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _MASK = (1 << 64) - 1
 
@@ -49,14 +52,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2^64, for 2^bits positions."""
-    def table(base: int) -> np.ndarray:
-        out = np.ones(1 << bits, dtype=np.uint64)
-        for k in range(bits):
-            out[1 << k:2 << k] = out[:1 << k] * np.uint64(pow(base, 1 << k, 1 << 64))
-        return out
-    return table(_BASE), table(pow(_BASE, -1, 1 << 64))
+def _powers(base: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2^64 for the positions in a block."""
+    out = np.ones(_BLOCK, dtype=np.uint64)
+    size = 1
+    while size < _BLOCK:
+        out[size:2 * size] = out[:size] * np.uint64(pow(base, size, 1 << 64))
+        size *= 2
+    return out
+
+
+def _block_powers(base: int, n: int) -> np.ndarray:
+    """Powers of ``base`` modulo 2^64 for the first positions of the blocks that hold ``n`` bytes."""
+    return np.array([pow(base, at, 1 << 64) for at in range(0, n, _BLOCK)], dtype=np.uint64)
 
 
 def joined(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,10 +84,13 @@ def words_of(texts: list[bytes | None], word_class: np.ndarray) -> Words:
     inside[1:] = word_class[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    power, inverse = _powers(max(16, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
-    return Words(mix((total[ends] - total[starts]) * inverse[starts]), np.searchsorted(starts, begins))
+    for block, power in enumerate(_block_powers(_BASE, len(data))):
+        part = data[block * _BLOCK:(block + 1) * _BLOCK]
+        total[block * _BLOCK + 1:][:len(part)] = (part + np.uint64(1)) * (_powers(_BASE)[:len(part)] * power)
+    np.cumsum(total, out=total)
+    inverse = _powers(_INVERSE)[starts % _BLOCK] * _block_powers(_INVERSE, len(data))[starts // _BLOCK]
+    return Words(mix((total[ends] - total[starts]) * inverse), np.searchsorted(starts, begins))
 
 
 def slices(column: pa.Array | pa.ChunkedArray, size: int) -> Iterator[tuple[int, list[bytes | None]]]:
